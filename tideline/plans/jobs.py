@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tideline.functions.time import ntz
 from tideline.operators import correlation, ensemble, features, fill, forecasts, quality, scoring, spatial
 from tideline.operators.cleaning import VARIABLES, latest_readings
-from tideline.operators.hourly import hourly_panel, hourly_series, network_hour_bounds, station_grid
+from tideline.operators.hourly import hourly_panel as panel_of
+from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
 from tideline.sources import exports
 from tideline.sources.tables import read_table
 
@@ -147,8 +148,8 @@ def impute_mean(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def hourly_panel_job(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_panel(clean_readings(spark, root), VARIABLES, only_listed=True)
+def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
+    return panel_of(clean_readings(spark, root), VARIABLES, only_listed=True)
 
 
 def tidal_harmonics(spark: SparkSession, root: str) -> DataFrame:
@@ -223,13 +224,13 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbor_gradients(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_readings(spark, root)
-    return spatial.neighbor_gradients(station_grid(clean), hourly_panel(clean, only_listed=False),
+    return spatial.neighbor_gradients(station_grid(clean), panel_of(clean, only_listed=False),
                                       read_table(spark, root, "station_links"))
 
 
 def spatial_anomaly(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_readings(spark, root)
-    return spatial.spatial_anomaly(station_grid(clean), hourly_panel(clean, only_listed=False),
+    return spatial.spatial_anomaly(station_grid(clean), panel_of(clean, only_listed=False),
                                    read_table(spark, root, "station_links"))
 
 
@@ -239,7 +240,7 @@ def station_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def node_features(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_readings(spark, root)
-    return spatial.node_features(clean, hourly_panel(clean, only_listed=False))
+    return spatial.node_features(clean, panel_of(clean, only_listed=False))
 
 
 def neighbor_attention(spark: SparkSession, root: str, hops: int = 3) -> DataFrame:
