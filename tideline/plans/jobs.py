@@ -322,3 +322,46 @@ def ensemble_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 def ensemble_stacked(spark: SparkSession, root: str) -> DataFrame:
     return ensemble.ensemble_stacked(clean_forecast_log(spark, root))
+
+
+# ---------------------------------------------------------------- written tables
+
+def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.plans import curate
+    return curate.ingest_readings_job(spark, root)
+
+
+def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.plans import curate
+    return curate.publish_forecasts_job(spark, root)
+
+
+def score_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.plans import curate
+    return curate.score_forecasts_job(spark, root)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.plans import curate
+    return curate.quality_report_job(spark, root)
+
+
+def merge_late_readings(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.plans import incremental
+    return incremental.merge_late_readings_job(spark, root)
+
+
+def stream_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.streaming import hourly_means
+    return hourly_means.stream_hourly_means_job(spark, root)
+
+
+# ---------------------------------------------------------------- baseline
+
+def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the persistence forecast rebuilt from the readings, per
+    gauge, split and horizon, with the forecast metrics."""
+    pf = features.persistence_forecast(grid(spark, root))
+    rows = pf.select("station", features.split_of(col="ts").alias("split"), "horizon",
+                     F.lit("persistence").alias("model"), "ts", "actual", "prediction")
+    return scoring.score_forecasts(rows)

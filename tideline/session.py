@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import pathlib
 
 from pyspark.sql import SparkSession
 
@@ -49,11 +51,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of the library's own source, so that output written by one
+    version of the code is never picked up by another."""
+    root = pathlib.Path(__file__).parent
+    h = hashlib.sha1()
+    for f in sorted(list(root.rglob("*.py")) + list(root.rglob("*.sql"))):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, total size, file count and latest modification time of ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return path
+    files = fs.listFiles(p, True)
+    size = count = newest = 0
+    while files.hasNext():
+        st = files.next()
+        size += st.getLen()
+        count += 1
+        newest = max(newest, st.getModificationTime())
+    return f"{path}:{size}:{count}:{newest}"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over the given input paths.
 
-    The same inputs always map to the same folder, so a stopped job resumes
-    where it left off and a rerun finds its own earlier output.
+    The same inputs (and the same library code) always map to the same
+    folder, so a stopped job resumes where it left off and a rerun finds its
+    own earlier output; changed inputs or code map to a new folder.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    key = [code_fingerprint()] + [input_fingerprint(spark, i) for i in inputs]
+    digest = hashlib.sha1("\x00".join(key).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tideline/{job}/{digest}"
