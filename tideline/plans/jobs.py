@@ -243,11 +243,6 @@ def node_features(spark: SparkSession, root: str) -> DataFrame:
     return spatial.node_features(clean, panel_of(clean, only_listed=False))
 
 
-def neighbor_attention(spark: SparkSession, root: str, hops: int = 3) -> DataFrame:
-    nodes = node_features(spark, root)
-    return spatial.neighbor_attention(nodes, station_graph(spark, root), hops=hops)
-
-
 # ---------------------------------------------------------------- sources
 
 def parse_wide_exports(spark: SparkSession, root: str) -> DataFrame:
