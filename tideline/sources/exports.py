@@ -11,17 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Time layouts accepted in the first column of an export line.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm", "yyyy-MM-dd HH:mm")
+# Time layouts accepted in the first column of an export line:
+# 'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DDTHH:MM' and 'YYYY-MM-DD HH:MM'.
+TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:( )(\d{1,2}):(\d{1,2}):(\d{1,2})|(T)(\d{1,2}):(\d{1,2})|( )(\d{1,2}):(\d{1,2}))$"
 
 # Cell texts that mean "no value", compared case-insensitively after trimming.
 MISSING_MARKERS = ("", "nan", "--", "n/a")
 
 
 def parse_export_time(text: Column) -> Column:
-    """The first layout that parses the trimmed text, else null."""
+    """The naive timestamp of the trimmed text in one of the accepted
+    layouts, else null. Parts are read by pattern and assembled directly,
+    so the session time zone never shifts a wall-clock time."""
     t = F.trim(text)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in TIME_FORMATS])
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, TIME_PATTERN, i)
+
+    def num(*groups: int) -> Column:
+        return F.coalesce(*[F.when(part(g) != "", part(g).cast("int")) for g in groups])
+
+    ok = t.rlike(TIME_PATTERN)
+    seconds = F.coalesce(F.when(part(4) != "", part(7).cast("int")), F.lit(0))
+    return F.when(ok, F.try_make_timestamp_ntz(
+        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+        num(5, 9, 12), num(6, 10, 13), seconds.cast("decimal(8,6)")))
 
 
 def parse_cell(text: Column) -> Column:
