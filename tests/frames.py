@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -15,29 +16,29 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).df()
+    # Through Arrow: pandas conversion of nested lists would turn inner NULLs into 0.
+    return con.execute(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
+    """A comparable plain-Python value: None for null/NaN, tuples for arrays,
+    naive datetimes for timestamps."""
     if v is None:
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (pd.Timestamp,)):
+    if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, np.generic):
-        return _norm(v.item())
-    if isinstance(v, (pd.Timestamp,)):
-        return v
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None) if not hasattr(v, "hour") or True else v
+    if v is pd.NaT:
+        return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

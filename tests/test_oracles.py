@@ -48,7 +48,8 @@ KEYS = {
     "best_model": ["station", "split", "horizon"], "compare_splits": ["station", "horizon", "model"],
     "metric_matrix": ["station", "split", "model"], "scorecard": ["station", "horizon"],
     "ingest_readings": ["station", "variable", "ts"], "merge_late_readings": ["station", "variable", "ts"],
-    "stream_hourly_means": ["station", "variable", "hour"], "quality_report": ["station"],
+    "stream_hourly_means": ["station", "variable", "hour"], "quality_report": ["station"], "prune_correlated": ["station", "variable"],
+    "sequence_windows": ["station", "hour"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
