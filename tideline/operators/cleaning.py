@@ -25,8 +25,13 @@ WEATHER_VARIABLES = VARIABLES[1:]
 
 
 def normalize_readings(raw: DataFrame) -> DataFrame:
-    """Trim and lower-case variable codes, read NaN as null, add the clock hour."""
-    return raw.select(
+    """Trim and lower-case variable codes, read NaN as null, add the clock hour.
+
+    Rows without a station id cannot belong to any series and are dropped;
+    stating this once here also lets every plan that joins on the station
+    share the same cleaned exchange.
+    """
+    return raw.where(F.col("station").isNotNull()).select(
         "station",
         F.lower(F.trim("variable")).alias("variable"),
         "ts",

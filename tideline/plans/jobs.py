@@ -223,15 +223,13 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbor_gradients(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_readings(spark, root)
-    return spatial.neighbor_gradients(station_grid(clean), panel_of(clean, only_listed=False),
-                                      read_table(spark, root, "station_links"))
+    g = grid(spark, root)
+    return spatial.neighbor_gradients(g, g, read_table(spark, root, "station_links"))
 
 
 def spatial_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_readings(spark, root)
-    return spatial.spatial_anomaly(station_grid(clean), panel_of(clean, only_listed=False),
-                                   read_table(spark, root, "station_links"))
+    g = grid(spark, root)
+    return spatial.spatial_anomaly(g, g, read_table(spark, root, "station_links"))
 
 
 def station_graph(spark: SparkSession, root: str) -> DataFrame:
