@@ -275,3 +275,9 @@ def variable_mismatch(clean: DataFrame, cutoff: Column) -> DataFrame:
         F.coalesce(F.sort_array(F.collect_list(F.when(F.col("in_train") & ~F.col("in_new"), F.col("station")))), empty).alias("lost"),
         F.coalesce(F.sort_array(F.collect_list(F.when(~F.col("in_train") & F.col("in_new"), F.col("station")))), empty).alias("gained"))
 
+
+
+def select_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Rows of the chosen ``(station, variable)`` pairs (a semi join; a short
+    sensor list is broadcast by Spark's size check)."""
+    return readings.join(sensors.select("station", "variable").distinct(), ["station", "variable"], "left_semi")
