@@ -53,3 +53,30 @@ def test_select_sensors_and_scorecard_long(spark):
     assert long[1]["imp"] == 20.0
     both = scoring.combine_results(card.select("station"), card.select("station", F.lit(1).alias("x")))
     assert both.count() == 2 and "x" in both.columns
+
+
+def test_published_table_prunes_partitions(spark, scratch_dir):
+    from tideline.plans.curate import publish_forecasts, read_published
+    from tideline.sources.tables import read_table
+    from tests.conftest import tables
+    log = read_table(spark, tables("sf0.001"), "forecast_log")
+    table = os.path.join(scratch_dir, "published")
+    full = publish_forecasts(log, table)
+    n_all = full.count()
+    some = read_published(spark, table, horizons=[6], split="holdout")
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "horizon" in plan
+    assert some.count() == full.where("horizon = 6 AND split = 'holdout'").count() > 0
+    # Republishing only the 1-hour rows leaves the other partitions in place.
+    publish_forecasts(log.where("horizon = 1"), table)
+    assert read_published(spark, table).count() == n_all
+
+
+def test_time_range_and_first_per_key(spark):
+    from tideline.operators.cleaning import filter_time_range
+    from tideline.operators.forecasts import first_per_key
+    df = spark.createDataFrame([(1, dt.datetime(2024, 12, 31)), (1, dt.datetime(2025, 1, 2)),
+                                (2, dt.datetime(2025, 1, 3))], "k int, ts timestamp_ntz")
+    assert filter_time_range(df, "2025-01-01 00:00:00").count() == 2
+    firsts = {r["k"]: r["ts"] for r in first_per_key(df, ["k"], ["ts"]).collect()}
+    assert firsts == {1: dt.datetime(2024, 12, 31), 2: dt.datetime(2025, 1, 3)}

@@ -68,3 +68,17 @@ def latest_readings(raw: DataFrame, with_versions: bool = False,
     if with_first_loaded:
         cols.append("first_loaded_at")
     return out.select(*cols)
+
+
+def filter_time_range(df: DataFrame, start: str, end: str | None = None, col: str = "ts") -> DataFrame:
+    """Rows with ``start <= col`` (and ``col < end`` when given); a plain
+    predicate, so it reaches the Parquet scan as a pushed filter."""
+    cond = F.col(col) >= F.expr(f"TIMESTAMP_NTZ'{start}'")
+    if end is not None:
+        cond = cond & (F.col(col) < F.expr(f"TIMESTAMP_NTZ'{end}'"))
+    return df.where(cond)
+
+
+def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where none of ``cols`` is null."""
+    return df.dropna(subset=cols)

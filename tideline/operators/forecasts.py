@@ -147,3 +147,10 @@ def scatter_sample(clean: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame
                                 r.alias("_r")) \
         .select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") <= n) \
         .drop("_r", "_rn")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the first by ``order`` (a table that repeats rows per
+    key, such as an appended results table)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).drop("_rn")

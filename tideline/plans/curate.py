@@ -82,6 +82,18 @@ def publish_forecasts_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_forecasts(read_table(spark, root, "forecast_log"), table)
 
 
+def read_published(spark: SparkSession, table: str, horizons: list[int] | None = None,
+                   split: str | None = None) -> DataFrame:
+    """The published forecast table; filters on split and horizon prune
+    whole partitions, and absent partitions simply give no rows."""
+    df = spark.read.parquet(table)
+    if horizons is not None:
+        df = df.where(F.col("horizon").isin(*horizons))
+    if split is not None:
+        df = df.where(F.col("split") == split)
+    return df.select(*PUBLISHED_COLUMNS)
+
+
 def score_forecasts(log: DataFrame, table: str) -> DataFrame:
     """Write per-model metrics partitioned by split and horizon; return them."""
     spark = log.sparkSession
