@@ -48,3 +48,26 @@ def test_stream_in_daily_files_equals_batch(spark, scratch_dir):
     want = duck(sql.load("stream_hourly_means"), folder)
     problems = compare(got.toPandas(), want, ["station", "variable", "hour"])
     assert not problems, "\n".join(problems)
+
+
+def test_stream_restart_picks_up_new_files(spark, scratch_dir):
+    folder = tables("sf0.001")
+    raw = read_table(spark, folder, "readings")
+    feed = os.path.join(scratch_dir, "feed2")
+    days = [r[0] for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    half = len(days) // 2
+
+    def land(chunk, tag):
+        # Files arrive in two deliveries; the second lands after the first run stopped.
+        cond = F.to_date("loaded_at").isin(*chunk)
+        raw.where(cond).coalesce(1).write.parquet(f"{feed}/{tag}")
+
+    out = os.path.join(scratch_dir, "stream2")
+    land(days[:half], "delivery-1")
+    first = run_hourly_means(spark, f"{feed}/*", out).count()
+    land(days[half:], "delivery-2")
+    got = run_hourly_means(spark, f"{feed}/*", out)
+    assert got.count() >= first
+    want = duck(sql.load("stream_hourly_means"), folder)
+    problems = compare(got.toPandas(), want, ["station", "variable", "hour"])
+    assert not problems, "\n".join(problems)
