@@ -262,3 +262,11 @@ def test_latest_correction_wins(spark):
             (2, "001", "pwl", ts, 9.0, ts + dt.timedelta(days=3), "b"), (3, "001", "pwl", ts, math.nan, ts, "c")]
     out = latest_readings(spark.createDataFrame(rows, READINGS_SCHEMA), with_versions=True).collect()
     assert len(out) == 1 and out[0]["value"] == 9.0 and out[0]["variable"] == "pwl" and out[0]["versions"] == 3
+
+
+def test_sensor_status_limits(spark):
+    from tideline.functions.grading import sensor_status, station_recommendation
+    df = spark.createDataFrame([(9.99,), (10.0,), (25.0,), (30.0,)], "m double")
+    got = df.select(sensor_status(F.col("m")).alias("s"), station_recommendation(F.col("m")).alias("r")).collect()
+    assert [r["s"] for r in got] == ["recommended", "caution", "caution", "not recommended"]
+    assert [r["r"] for r in got] == ["recommended", "use with caution", "not recommended", "not recommended"]
