@@ -42,6 +42,17 @@ def normalize_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def feed_extent(raw: DataFrame) -> DataFrame:
+    """Clock hours of the feed's rows, without any shuffle.
+
+    De-duplication never removes an observation key, so the first and last
+    hour of the clean readings are those of the normalised feed; computing
+    network-wide bounds from this frame costs one column scan instead of a
+    second pass through the cleaning exchange.
+    """
+    return normalize_readings(raw).select("hour")
+
+
 def latest_readings(raw: DataFrame, with_versions: bool = False,
                     with_first_loaded: bool = False) -> DataFrame:
     """Clean readings: one row per ``(station, variable, ts)``.

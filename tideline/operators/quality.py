@@ -17,10 +17,14 @@ from tideline.operators.cleaning import WEATHER_VARIABLES
 from tideline.operators.hourly import network_hour_count
 
 
-def series_missing(clean: DataFrame, hourly: DataFrame) -> DataFrame:
+def series_missing(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None) -> DataFrame:
     """Per ``(station, variable)`` with any clean row: valid hours, G, missing
-    hours and share, and the statistics of the non-null hourly values."""
-    g = network_hour_count(clean)
+    hours and share, and the statistics of the non-null hourly values.
+
+    ``extent`` (rows with an ``hour``) defines the network grid; by default
+    the clean readings, cheaper when given as ``feed_extent(raw)``.
+    """
+    g = network_hour_count(clean if extent is None else extent)
     per = hourly.groupBy("station", "variable").agg(
         F.count("value").alias("valid_count"),
         F.avg("value").alias("mean"),
@@ -40,24 +44,25 @@ def series_missing(clean: DataFrame, hourly: DataFrame) -> DataFrame:
         "min", "max")
 
 
-def sensor_profile(clean: DataFrame, hourly: DataFrame, sensor_vars: DataFrame) -> DataFrame:
+def sensor_profile(clean: DataFrame, hourly: DataFrame, sensor_vars: DataFrame,
+                   extent: DataFrame | None = None) -> DataFrame:
     """Per-series profile with the variable's label and a quality grade.
 
     ``sensor_vars`` is a fixed dimension of a handful of rows and is joined
     by broadcast.
     """
-    prof = series_missing(clean, hourly)
+    prof = series_missing(clean, hourly, extent)
     labels = F.broadcast(sensor_vars.select("variable", "label"))
     return prof.join(labels, "variable", "left").select(
         "station", "variable", "label", "missing_count", "missing_pct", "valid_count",
         "mean", "std", "min", "max", quality_grade(F.col("missing_pct")).alias("grade"))
 
 
-def station_summary(clean: DataFrame, hourly: DataFrame) -> DataFrame:
+def station_summary(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None) -> DataFrame:
     """Per station: level present, weather series count, overall missing
     share and a usage recommendation."""
-    prof = series_missing(clean, hourly)
-    g = network_hour_count(clean)
+    prof = series_missing(clean, hourly, extent)
+    g = network_hour_count(clean if extent is None else extent)
     per = prof.groupBy("station").agg(
         F.bool_or(F.col("variable") == "pwl").alias("has_level"),
         F.count_if(F.col("variable") != "pwl").cast("int").alias("met_variables"),
@@ -77,26 +82,28 @@ def recommendation_counts(summary: DataFrame) -> DataFrame:
                 (F.lit(100.0) * F.col("n_stations") / total).alias("pct"))
 
 
-def availability_matrix(clean: DataFrame, hourly: DataFrame,
+def availability_matrix(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None,
                         variables: tuple[str, ...] = WEATHER_VARIABLES) -> DataFrame:
     """Station x weather-variable table of missing percentages (null where
     the station has no row of the variable)."""
-    prof = series_missing(clean, hourly)
+    prof = series_missing(clean, hourly, extent)
     return prof.groupBy("station").agg(
         *[F.max(F.when(F.col("variable") == v, F.col("missing_pct"))).alias(v) for v in variables])
 
 
-def variable_availability(clean: DataFrame, hourly: DataFrame, good_below: float = 10.0) -> DataFrame:
+def variable_availability(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None,
+                          good_below: float = 10.0) -> DataFrame:
     """Per variable: stations reporting it and those under ``good_below`` %."""
-    prof = series_missing(clean, hourly)
+    prof = series_missing(clean, hourly, extent)
     return prof.groupBy("variable").agg(
         F.count(F.lit(1)).alias("n_stations"),
         F.count_if(F.col("missing_pct") < good_below).alias("n_good"))
 
 
-def usable_sensors(clean: DataFrame, hourly: DataFrame, below: float = 15.0) -> DataFrame:
+def usable_sensors(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None,
+                   below: float = 15.0) -> DataFrame:
     """Series whose missing share is strictly below ``below`` percent."""
-    prof = series_missing(clean, hourly)
+    prof = series_missing(clean, hourly, extent)
     return prof.where(F.col("missing_pct") < below).select("station", "variable", "missing_pct")
 
 
@@ -123,9 +130,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return out.drop("_mid", "_part", "_pos", "_offset")
 
 
-def rank_sensors(clean: DataFrame, hourly: DataFrame) -> DataFrame:
+def rank_sensors(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None) -> DataFrame:
     """All series ranked from most to least complete (ties by station, variable)."""
-    prof = series_missing(clean, hourly).select("station", "variable", "missing_pct")
+    prof = series_missing(clean, hourly, extent).select("station", "variable", "missing_pct")
     ranked = global_rank(prof, [F.col("missing_pct").asc(), F.col("station").asc(),
                                 F.col("variable").asc()])
     return ranked.select("station", "variable", "missing_pct", "rank")

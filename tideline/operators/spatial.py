@@ -100,15 +100,17 @@ def station_graph(links: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
-def node_features(clean: DataFrame, panel: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+def node_features(extent: DataFrame, panel: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Every station with a clean row at every network hour: a vector of its
     variables, the station's mean where the hour has none, 0 where the
     station has no value of that variable at all.
 
-    Each station expands its own hour range from the network bounds (scalar
-    subqueries), and the panel is joined back on (station, hour).
+    ``extent`` holds the rows (with an ``hour``) whose first and last hour
+    bound the network grid. Each station expands that range from the
+    bounds (scalar subqueries), and the panel is joined back on
+    (station, hour).
     """
-    first, last = network_hour_bounds(clean)
+    first, last = network_hour_bounds(extent)
     means = panel.groupBy("station").agg(*[F.avg(v).alias(f"m_{v}") for v in variables])
     hours = means.select("station", *[f"m_{v}" for v in variables],
                          F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import ntz
 from tideline.operators import correlation, ensemble, features, fill, forecasts, quality, scoring, spatial
-from tideline.operators.cleaning import VARIABLES, latest_readings
+from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
 from tideline.operators.hourly import hourly_panel as panel_of
 from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
 from tideline.sources import exports
@@ -28,9 +28,12 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return latest_readings(read_table(spark, root, "readings"))
 
 
-def hourly(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    clean = clean_readings(spark, root)
-    return clean, hourly_series(clean)
+def hourly(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean readings, their hourly series, and the feed's hours (the
+    network grid's extent, read without a shuffle)."""
+    raw = read_table(spark, root, "readings")
+    clean = latest_readings(raw)
+    return clean, hourly_series(clean), feed_extent(raw)
 
 
 def grid(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +47,8 @@ def clean_forecast_log(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def sensor_profile(spark: SparkSession, root: str) -> DataFrame:
-    clean, h = hourly(spark, root)
-    return quality.sensor_profile(clean, h, read_table(spark, root, "sensor_vars"))
+    clean, h, extent = hourly(spark, root)
+    return quality.sensor_profile(clean, h, read_table(spark, root, "sensor_vars"), extent)
 
 
 def station_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +220,7 @@ def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
-    first, last = network_hour_bounds(clean_readings(spark, root))
+    first, last = network_hour_bounds(feed_extent(read_table(spark, root, "readings")))
     hours = spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return features.calendar_features(hours)
 
@@ -237,8 +240,8 @@ def station_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_features(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_readings(spark, root)
-    return spatial.node_features(clean, panel_of(clean, only_listed=False))
+    raw = read_table(spark, root, "readings")
+    return spatial.node_features(feed_extent(raw), panel_of(latest_readings(raw), only_listed=False))
 
 
 # ---------------------------------------------------------------- sources
