@@ -6,7 +6,7 @@ null) and, per ``(station, variable, ts)``, only the row with the latest
 both exact re-deliveries and later corrections.
 
 Partitioning: the feed is hash-partitioned once by ``(station, hour)``. That
-single exchange satisfies the de-duplication (grouped by station, hour,
+single exchange satisfies the de-duplication (a window over station, hour,
 variable, ts) and every hourly aggregate after it (grouped by station, hour
 or station, variable, hour), and it spreads a hot gauge that holds a large
 share of all rows over its hours instead of over one task.
@@ -14,7 +14,7 @@ share of all rows over its hours instead of over one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import clock_hour
@@ -59,27 +59,27 @@ def latest_readings(raw: DataFrame, with_versions: bool = False,
 
     Columns: station, variable, ts, hour, value, reading_id, loaded_at, plus
     ``versions`` (distinct reading ids of the key) and ``first_loaded_at``
-    (earliest arrival of the key) when asked for. The output stays
-    hash-partitioned by ``(station, hour)``.
+    (earliest arrival of the key) when asked for. The winner of each key is
+    the first row by ``loaded_at`` then ``reading_id``, both descending, in
+    one sort of the already co-located rows (measured faster than a sort
+    aggregate over a struct). The output stays hash-partitioned by
+    ``(station, hour)``.
     """
     norm = normalize_readings(raw).repartition("station", "hour")
-    aggs = [F.max_by(F.struct("value", "reading_id", "loaded_at"),
-                     F.struct("loaded_at", "reading_id")).alias("w")]
+    key = ["station", "hour", "variable", "ts"]
+    w = Window.partitionBy(*key).orderBy(F.col("loaded_at").desc(), F.col("reading_id").desc())
+    extra = []
     if with_versions:
-        aggs.append(F.size(F.collect_set("reading_id")).alias("versions"))
+        extra.append(F.size(F.collect_set("reading_id").over(Window.partitionBy(*key))).alias("versions"))
     if with_first_loaded:
-        aggs.append(F.min("loaded_at").alias("first_loaded_at"))
-    out = norm.groupBy("station", "hour", "variable", "ts").agg(*aggs)
-    cols = ["station", "variable", "ts", "hour",
-            F.col("w.value").alias("value"),
-            F.col("w.reading_id").alias("reading_id"),
-            F.col("w.loaded_at").alias("loaded_at")]
+        extra.append(F.min("loaded_at").over(Window.partitionBy(*key)).alias("first_loaded_at"))
+    ranked = norm.select("*", F.row_number().over(w).alias("_rn"), *extra)
+    cols = ["station", "variable", "ts", "hour", "value", "reading_id", "loaded_at"]
     if with_versions:
         cols.append("versions")
     if with_first_loaded:
         cols.append("first_loaded_at")
-    return out.select(*cols)
-
+    return ranked.where(F.col("_rn") == 1).select(*cols)
 
 def filter_time_range(df: DataFrame, start: str, end: str | None = None, col: str = "ts") -> DataFrame:
     """Rows with ``start <= col`` (and ``col < end`` when given); a plain

@@ -9,6 +9,8 @@ a rerun over the same input finds and returns the same table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +124,24 @@ def quality_report(raw: DataFrame, sensor_vars: DataFrame, out_dir: str) -> Data
     clean_path = write_committed(latest_readings(raw), f"{out_dir}/clean_readings")
     clean = spark.read.parquet(clean_path)
     h = hourly_series(clean)
-    write_committed(quality.sensor_profile(clean, h, sensor_vars), f"{out_dir}/sensor_profile")
-    write_committed(quality.station_summary(clean, h), f"{out_dir}/station_summary")
-    write_committed(quality.temporal_coverage(clean), f"{out_dir}/temporal_coverage")
-    write_committed(quality.monthly_counts(clean), f"{out_dir}/monthly_counts")
-    corr_path = write_committed(correlation.station_correlation(h), f"{out_dir}/level_correlation")
-    write_committed(correlation.correlated_pairs(spark.read.parquet(corr_path)), f"{out_dir}/correlated_pairs")
+
+    def correlations() -> None:
+        corr_path = write_committed(correlation.station_correlation(h), f"{out_dir}/level_correlation")
+        write_committed(correlation.correlated_pairs(spark.read.parquet(corr_path)), f"{out_dir}/correlated_pairs")
+
+    # The reports are independent Spark jobs over the same written table;
+    # submitting them from several driver threads lets the scheduler run
+    # their stages side by side.
+    tasks = [
+        lambda: write_committed(quality.sensor_profile(clean, h, sensor_vars), f"{out_dir}/sensor_profile"),
+        lambda: write_committed(quality.station_summary(clean, h), f"{out_dir}/station_summary"),
+        lambda: write_committed(quality.temporal_coverage(clean), f"{out_dir}/temporal_coverage"),
+        lambda: write_committed(quality.monthly_counts(clean), f"{out_dir}/monthly_counts"),
+        correlations,
+    ]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
     return read_committed(spark, f"{out_dir}/station_summary").select(
         "station", "has_level", "met_variables", "total_columns", "overall_missing_pct", "recommendation")
 
