@@ -17,7 +17,7 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     # Through Arrow: pandas conversion of nested lists would turn inner NULLs into 0.
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):

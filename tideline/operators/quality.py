@@ -15,6 +15,7 @@ from tideline.functions.grading import quality_grade, station_recommendation
 from tideline.functions.time import hours_between
 from tideline.operators.cleaning import WEATHER_VARIABLES
 from tideline.operators.hourly import network_hour_count
+from tideline.operators.lookup import lookup_side
 
 
 def series_missing(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None) -> DataFrame:
@@ -48,11 +49,11 @@ def sensor_profile(clean: DataFrame, hourly: DataFrame, sensor_vars: DataFrame,
                    extent: DataFrame | None = None) -> DataFrame:
     """Per-series profile with the variable's label and a quality grade.
 
-    ``sensor_vars`` is a fixed dimension of a handful of rows and is joined
-    by broadcast.
+    ``sensor_vars`` is the variable catalog, joined by broadcast once its
+    size is checked.
     """
     prof = series_missing(clean, hourly, extent)
-    labels = F.broadcast(sensor_vars.select("variable", "label"))
+    labels = lookup_side(sensor_vars.select("variable", "label"))
     return prof.join(labels, "variable", "left").select(
         "station", "variable", "label", "missing_count", "missing_pct", "valid_count",
         "mean", "std", "min", "max", quality_grade(F.col("missing_pct")).alias("grade"))
@@ -251,7 +252,7 @@ def nonfinite_audit(raw: DataFrame) -> DataFrame:
 
 def range_violations(clean: DataFrame, sensor_vars: DataFrame) -> DataFrame:
     """Clean readings outside their variable's plausible range."""
-    limits = F.broadcast(sensor_vars.select("variable", "lower_limit", "upper_limit"))
+    limits = lookup_side(sensor_vars.select("variable", "lower_limit", "upper_limit"))
     return clean.join(limits, "variable").where(
         F.col("value").isNotNull()
         & ((F.col("value") < F.col("lower_limit")) | (F.col("value") > F.col("upper_limit")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tideline.operators import correlation, forecasts, quality, scoring
 from tideline.operators.cleaning import latest_readings
 from tideline.operators.hourly import hourly_series
+from tideline.operators.lookup import lookup_side
 from tideline.session import job_folder
 from tideline.sources.commit import read_committed, write_committed
 from tideline.sources.tables import read_table, write_partitions
@@ -34,7 +35,7 @@ def curate_readings(raw: DataFrame, sensor_vars: DataFrame) -> tuple[DataFrame,
     Quarantined: feed rows whose cleaned variable code is unknown, kept as
     delivered with the reason.
     """
-    known = F.broadcast(sensor_vars.select("variable", "lower_limit", "upper_limit"))
+    known = lookup_side(sensor_vars.select("variable", "lower_limit", "upper_limit"))
     norm_var = F.lower(F.trim("variable"))
     quarantine = raw.join(known.select(F.col("variable").alias("_v")), norm_var == F.col("_v"), "left_anti") \
                     .withColumn("reason", F.lit("unknown variable"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import ntz
 from tideline.operators.cleaning import normalize_readings
+from tideline.operators.lookup import lookup_side
 from tideline.session import job_folder
 from tideline.sources.commit import committed_path, list_committed, write_committed
 from tideline.sources.tables import read_table
@@ -43,7 +44,7 @@ def reduce_versions(rows: DataFrame) -> DataFrame:
 
 def clean_batch(raw: DataFrame, known_variables: DataFrame) -> DataFrame:
     """Cleaned feed rows with known variables, shaped like the table."""
-    norm = normalize_readings(raw).join(F.broadcast(known_variables.select("variable")), "variable", "left_semi")
+    norm = normalize_readings(raw).join(lookup_side(known_variables.select("variable")), "variable", "left_semi")
     return norm.select(*KEY, "value", "reading_id", "loaded_at", F.col("loaded_at").alias("first_loaded_at"))
 
 

@@ -308,6 +308,7 @@ def feature_groups(spark: SparkSession, root: str) -> DataFrame:
     _, _, folder = readings_feature_table(spark, root)
     manifest = manifest_table(spark, f"{folder}/manifest")
     patterns = spark.createDataFrame(FEATURE_GROUP_PATTERNS, "group string, pattern string")
+    # The pattern list is fixed in code (a few dozen rows), so it is broadcast.
     hits = manifest.join(F.broadcast(patterns), F.col("feature").contains(F.col("pattern"))) \
                    .groupBy("horizon", "group").agg(F.count_distinct("feature").alias("n_features"))
     slots = patterns.select("group").distinct().select(

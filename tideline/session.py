@@ -38,12 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, progress logs and streaming checkpoints
-    below it. When the setting is absent (a bare local session, as in unit
-    tests) a folder under the system temporary directory is configured once
-    and recorded in the session so that every later call agrees.
+    below it, so on a cluster it must be a folder every executor sees
+    (HDFS, an object store): a job that loses executors then resumes from
+    the tables already written there. Only a local-mode session without the
+    setting (as in unit tests) falls back to a folder under the system
+    temporary directory, recorded in the session so that every later call
+    agrees; a cluster session without it is an error rather than a silent
+    machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a folder shared by all "
+                             "executors (e.g. on HDFS or an object store)")
         path = os.path.join(os.environ.get("TMPDIR", "/tmp"), "tideline-checkpoints")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
