@@ -242,6 +242,32 @@ def test_constant_series_has_null_correlation(spark):
     assert len(rows) == 2 and all(r["r"] is None and r["n"] == 30 for r in rows)
 
 
+@pytest.mark.parametrize("block_size", [1, 2, 3, 64])
+def test_blocked_correlation_equals_join_over_all_pairs(spark, block_size):
+    from tideline.operators.correlation import station_correlation
+    rng = np.random.default_rng(7)
+    tide = np.sin(np.arange(60) / 2.0)
+    series = {(f"00{i}", "pwl"): [float(round(a * tide[h] + rng.normal(0, 0.1), 3)) if rng.random() > 0.2 else None
+                                  for h in range(60)] for i, a in enumerate([1.0, -2.0, 0.5, 3.0, 1.5])}
+    # Constant on some hours, a gauge with a single value, one with no overlap at all.
+    series[("005", "pwl")] = [2.0] * 30 + [None] * 30
+    series[("006", "pwl")] = [None] * 59 + [4.0]
+    series[("007", "pwl")] = [1.0, 2.0]
+    series[("008", "pwl")] = [None, None] + [1.0, 1.0, 5.0]
+    h = hourly_series(latest_readings(readings(spark, series)))
+    names = sorted(s for s, _ in series)
+    pairs = spark.createDataFrame([(a, b) for a in names for b in names if a < b], "station_a string, station_b string")
+    blocked = {(r["station_a"], r["station_b"]): (r["n"], r["r"])
+               for r in station_correlation(h.repartition(3), block_size=block_size).collect()}
+    joined = {(r["station_a"], r["station_b"]): (r["n"], r["r"])
+              for r in station_correlation(h, pairs=pairs).collect()}
+    assert len(blocked) == len(names) * (len(names) - 1)
+    for key, (n, r) in blocked.items():
+        jn, jr = joined.get(key, (0, None))
+        assert n == jn, key
+        assert (r is None and jr is None) or r == pytest.approx(jr, rel=1e-9, abs=1e-12), key
+
+
 def test_profile_does_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(2)
     feed = readings(spark, {("001", "pwl"): [None if rng.random() < 0.3 else float(v) for v in rng.normal(size=200)],

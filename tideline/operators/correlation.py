@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,42 +15,118 @@ from tideline.functions.stats import pearson_from_parts, pearson_parts
 from tideline.operators.cleaning import VARIABLES
 
 
-def station_correlation(hourly: DataFrame, variable: str = "pwl", pairs: DataFrame | None = None) -> DataFrame:
+# Gauges per block in the all-pairs correlation. A task holds two blocks'
+# hourly series as dense matrices (block_size x hours in the span), and
+# every hourly value is shipped to about (gauges / block_size) block pairs.
+BLOCK_SIZE = 128
+
+PAIR_SCHEMA = "station_a string, station_b string, n bigint, r double"
+
+
+def station_correlation(hourly: DataFrame, variable: str = "pwl", pairs: DataFrame | None = None,
+                        block_size: int = BLOCK_SIZE, n_stations: int | None = None) -> DataFrame:
     """Pearson r of one variable between gauges on hours both measured.
 
-    Without ``pairs`` every pair of gauges is scored, which is quadratic in
-    the number of gauges reporting at the same hour (the output itself is).
-    On a large network pass ``pairs`` (``station_a, station_b``, e.g. the
-    station graph's edges): the join then touches only those pairs. Each
-    unordered pair is computed once and mirrored, so (a, b) and (b, a) agree
-    exactly.
+    Without ``pairs`` every pair of gauges is scored (the output is
+    quadratic in the gauges by definition). The hourly rows are never joined
+    on the hour, which would emit one row per pair and hour: gauges are
+    hashed into blocks of about ``block_size``, each hourly value goes to the
+    block pairs its gauge belongs to, and one task per block pair computes
+    the pair statistics of its two blocks as matrix products
+    (:func:`block_pair_correlation`). With ``pairs`` (``station_a,
+    station_b``, e.g. the station graph's edges) the join touches only those
+    pairs. Each unordered pair is computed once and mirrored, so (a, b) and
+    (b, a) agree exactly.
+
+    ``n_stations`` (e.g. the row count of the gauge table) only sizes the
+    blocks; without it the gauges in ``hourly`` are counted first.
     """
     v = hourly.where((F.col("variable") == variable) & F.col("value").isNotNull()) \
               .select("station", "hour", "value")
-    a = v.select(F.col("station").alias("station_a"), "hour", F.col("value").alias("x"))
-    b = v.select(F.col("station").alias("station_b"), "hour", F.col("value").alias("y"))
     if pairs is None:
-        joined = a.join(b, "hour").where(F.col("station_a") < F.col("station_b"))
+        half = _all_pairs(v, block_size, n_stations)
     else:
+        a = v.select(F.col("station").alias("station_a"), "hour", F.col("value").alias("x"))
+        b = v.select(F.col("station").alias("station_b"), "hour", F.col("value").alias("y"))
         p = pairs.select(F.least("station_a", "station_b").alias("station_a"),
                          F.greatest("station_a", "station_b").alias("station_b")) \
                  .where(F.col("station_a") != F.col("station_b")).distinct()
         joined = p.join(a, "station_a").join(b, ["station_b", "hour"])
-    stats = joined.groupBy("station_a", "station_b").agg(*pearson_parts(F.col("x"), F.col("y"), "p"))
-    half = stats.select("station_a", "station_b", F.col("p_n").cast("long").alias("n"),
-                        pearson_from_parts("p").alias("r"))
-    present = v.select("station").distinct()
-    if pairs is None:
-        # Pairs of gauges that both report the variable but never at the same hour.
-        names = present.select(F.col("station").alias("station_a")).join(
-            present.select(F.col("station").alias("station_b")),
-            F.col("station_a") < F.col("station_b"))
-        half = names.join(half, ["station_a", "station_b"], "left") \
-                    .select("station_a", "station_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
+        stats = joined.groupBy("station_a", "station_b").agg(*pearson_parts(F.col("x"), F.col("y"), "p"))
+        half = stats.select("station_a", "station_b", F.col("p_n").cast("long").alias("n"),
+                            pearson_from_parts("p").alias("r"))
     mirrored = half.select(F.col("station_b").alias("station_a"), F.col("station_a").alias("station_b"), "n", "r")
     return half.unionByName(mirrored)
 
 
+def _all_pairs(v: DataFrame, block_size: int, n_stations: int | None) -> DataFrame:
+    """Every unordered pair (station_a < station_b) of gauges in ``v``."""
+    if n_stations is None:
+        n_stations = v.select("station").distinct().count()
+    n_blocks = max(1, -(-n_stations // block_size))
+    block = F.pmod(F.xxhash64("station"), F.lit(n_blocks)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
+    routed = v.select("station", "hour", "value", block.alias("block"), other)
+    routed = routed.select("station", "hour", "value", "block",
+                           F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi"))
+    return routed.groupBy("lo", "hi").applyInPandas(block_pair_correlation, PAIR_SCHEMA)
+
+
+def _integer_codes(w: np.ndarray) -> np.ndarray:
+    """Per column, 1.. for each distinct value (equal values share a code), 0 where missing."""
+    q = np.zeros(w.shape)
+    for j in range(w.shape[1]):
+        q[:, j] = pd.factorize(w[:, j], use_na_sentinel=True)[0] + 1
+    return q
+
+
+def block_pair_correlation(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pair statistics between the gauges of block ``lo`` and block ``hi``.
+
+    The two blocks' hourly series are laid out as hours x gauges matrices;
+    counts and sums over the hours both gauges measured are then matrix
+    products. Values are shifted by their gauge's mean before the sums
+    (Pearson r does not change) so that the centred sums keep their
+    precision. Whether a side is constant on the shared hours is decided
+    exactly: each gauge's values get integer codes (equal values, equal
+    code), and a side is constant when ``n * sum(q^2) - sum(q)^2`` is 0;
+    every partial sum there is an integer below 2^53, so the float products
+    are exact.
+    """
+    lo, hi = (int(k) for k in key)
+    wide = pdf.pivot(index="hour", columns="station", values="value")
+    first = sorted(pdf.loc[pdf["block"] == lo, "station"].unique())
+    second = first if lo == hi else sorted(pdf.loc[pdf["block"] == hi, "station"].unique())
+    if not first or not second:
+        return pd.DataFrame({"station_a": pd.Series([], dtype=object), "station_b": pd.Series([], dtype=object),
+                             "n": pd.Series([], dtype="int64"), "r": pd.Series([], dtype=float)})
+    xa = wide[first].to_numpy(dtype=float)
+    xb = wide[second].to_numpy(dtype=float)
+    ma, mb = ~np.isnan(xa), ~np.isnan(xb)
+    fa, fb = ma.astype(float), mb.astype(float)
+    za = np.where(ma, xa - np.nanmean(xa, axis=0), 0.0)
+    zb = np.where(mb, xb - np.nanmean(xb, axis=0), 0.0)
+    n = fa.T @ fb
+    sx, sy = za.T @ fb, fa.T @ zb
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cxx = (za * za).T @ fb - sx * sx / n
+        cyy = fa.T @ (zb * zb) - sy * sy / n
+        cxy = za.T @ zb - sx * sy / n
+        r = np.clip(cxy / np.sqrt(cxx * cyy), -1.0, 1.0)
+    qa, qb = _integer_codes(xa), _integer_codes(xb)
+    ni = n.astype(np.int64)
+    qx, qy = (qa.T @ fb).astype(np.int64), (fa.T @ qb).astype(np.int64)
+    qxx, qyy = ((qa * qa).T @ fb).astype(np.int64), (fa.T @ (qb * qb)).astype(np.int64)
+    varies = (ni * qxx - qx * qx > 0) & (ni * qyy - qy * qy > 0)
+    r = np.where((ni >= 2) & varies, r, np.nan)
+    ia, ib = np.meshgrid(np.arange(len(first)), np.arange(len(second)), indexing="ij")
+    sa, sb = np.asarray(first, dtype=object)[ia], np.asarray(second, dtype=object)[ib]
+    keep = (sa < sb) if lo == hi else np.ones(sa.shape, dtype=bool)
+    # NaN r (no shared hours, too few or a constant side) arrives in Spark as null.
+    return pd.DataFrame({"station_a": np.where(sa < sb, sa, sb)[keep], "station_b": np.where(sa < sb, sb, sa)[keep],
+                         "n": ni[keep], "r": r[keep]})
+
+
 def correlated_pairs(corr: DataFrame, above: float = 0.8) -> DataFrame:
     """Upper-triangle pairs with signed ``r > above``."""
     return corr.where((F.col("station_a") < F.col("station_b")) & (F.col("r") > above)) \

@@ -116,7 +116,9 @@ def longest_missing_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return correlation.station_correlation(hourly(spark, root)[1])
+    # The gauge table's row count (a metadata read) sizes the gauge blocks.
+    gauges = read_table(spark, root, "gauges").count()
+    return correlation.station_correlation(hourly(spark, root)[1], n_stations=gauges)
 
 
 def correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
