@@ -43,8 +43,9 @@ def reduce_versions(rows: DataFrame) -> DataFrame:
 
 
 def clean_batch(raw: DataFrame, known_variables: DataFrame) -> DataFrame:
-    """Cleaned feed rows with known variables, shaped like the table."""
-    norm = normalize_readings(raw).join(lookup_side(known_variables.select("variable")), "variable", "left_semi")
+    """Cleaned feed rows with known variables (a ``variable`` column), shaped
+    like the table."""
+    norm = normalize_readings(raw).join(known_variables, "variable", "left_semi")
     return norm.select(*KEY, "value", "reading_id", "loaded_at", F.col("loaded_at").alias("first_loaded_at"))
 
 
@@ -62,6 +63,8 @@ def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
     between runs; the next call resumes with the first batch not committed.
     """
     spark = raw.sparkSession
+    # The catalog's size is checked once, not once per batch.
+    known = lookup_side(sensor_vars.select("variable"))
     done = {name.split("=", 1)[1] for name in list_committed(spark, f"{state_dir}/deltas")}
     applied = 0
     for day in arrival_days(raw):
@@ -73,7 +76,7 @@ def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
         start = ntz(f"{tag} 00:00:00")
         end = ntz(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00")
         batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        write_committed(reduce_versions(clean_batch(batch, sensor_vars)), f"{state_dir}/deltas/day={tag}")
+        write_committed(reduce_versions(clean_batch(batch, known)), f"{state_dir}/deltas/day={tag}")
         done.add(tag)
         applied += 1
         if len(done) % compact_every == 0:
