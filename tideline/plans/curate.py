@@ -112,14 +112,16 @@ def score_forecasts_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-def quality_report(raw: DataFrame, sensor_vars: DataFrame, out_dir: str) -> DataFrame:
+def quality_report(raw: DataFrame, sensor_vars: DataFrame, out_dir: str,
+                   n_stations: int | None = None) -> DataFrame:
     """Write the network's data-quality report and return the station summary.
 
     Tables written below ``out_dir``: ``sensor_profile``, ``station_summary``,
     ``temporal_coverage``, ``monthly_counts``, ``level_correlation`` and
     ``correlated_pairs``. The cleaned readings are written once first and
     every report reads them back, so the feed is cleaned a single time and
-    each report's lineage starts at that table.
+    each report's lineage starts at that table. ``n_stations`` (e.g. the
+    gauge table's row count) sizes the gauge blocks of the correlation.
     """
     spark = raw.sparkSession
     clean_path = write_committed(latest_readings(raw), f"{out_dir}/clean_readings")
@@ -127,7 +129,7 @@ def quality_report(raw: DataFrame, sensor_vars: DataFrame, out_dir: str) -> Data
     h = hourly_series(clean)
 
     def correlations() -> None:
-        corr_path = write_committed(correlation.station_correlation(h), f"{out_dir}/level_correlation")
+        corr_path = write_committed(correlation.station_correlation(h, n_stations=n_stations), f"{out_dir}/level_correlation")
         write_committed(correlation.correlated_pairs(spark.read.parquet(corr_path)), f"{out_dir}/correlated_pairs")
 
     # The reports are independent Spark jobs over the same written table;
@@ -149,5 +151,6 @@ def quality_report(raw: DataFrame, sensor_vars: DataFrame, out_dir: str) -> Data
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "quality_report", root)
-    return quality_report(read_table(spark, root, "readings"), read_table(spark, root, "sensor_vars"), out)
+    return quality_report(read_table(spark, root, "readings"), read_table(spark, root, "sensor_vars"), out,
+                          n_stations=read_table(spark, root, "gauges").count())
 
