@@ -94,14 +94,18 @@ def block_pair_correlation(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     are exact.
     """
     lo, hi = (int(k) for k in key)
-    wide = pdf.pivot(index="hour", columns="station", values="value")
     first = sorted(pdf.loc[pdf["block"] == lo, "station"].unique())
     second = first if lo == hi else sorted(pdf.loc[pdf["block"] == hi, "station"].unique())
     if not first or not second:
         return pd.DataFrame({"station_a": pd.Series([], dtype=object), "station_b": pd.Series([], dtype=object),
                              "n": pd.Series([], dtype="int64"), "r": pd.Series([], dtype=float)})
-    xa = wide[first].to_numpy(dtype=float)
-    xb = wide[second].to_numpy(dtype=float)
+    # Hours x gauges, NaN where a gauge has no value; each (station, hour) occurs once.
+    hour_idx, hours = pd.factorize(pdf["hour"])
+    column = {s: j for j, s in enumerate(first + ([] if lo == hi else second))}
+    wide = np.full((len(hours), len(column)), np.nan)
+    wide[hour_idx, pdf["station"].map(column).to_numpy()] = pdf["value"].to_numpy(dtype=float)
+    xa = wide[:, :len(first)]
+    xb = xa if lo == hi else wide[:, len(first):]
     ma, mb = ~np.isnan(xa), ~np.isnan(xb)
     fa, fb = ma.astype(float), mb.astype(float)
     za = np.where(ma, xa - np.nanmean(xa, axis=0), 0.0)
