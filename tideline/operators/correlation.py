@@ -35,8 +35,8 @@ def station_correlation(hourly: DataFrame, variable: str = "pwl", pairs: DataFra
     the pair statistics of its two blocks as matrix products
     (:func:`block_pair_correlation`). With ``pairs`` (``station_a,
     station_b``, e.g. the station graph's edges) the join touches only those
-    pairs. Each unordered pair is computed once and mirrored, so (a, b) and
-    (b, a) agree exactly.
+    pairs. Each unordered pair is computed once and mirrored in the same pass
+    (one row exploded into both orders), so (a, b) and (b, a) agree exactly.
 
     ``n_stations`` (e.g. the row count of the gauge table) only sizes the
     blocks; without it the gauges in ``hourly`` are counted first.
@@ -55,8 +55,11 @@ def station_correlation(hourly: DataFrame, variable: str = "pwl", pairs: DataFra
         stats = joined.groupBy("station_a", "station_b").agg(*pearson_parts(F.col("x"), F.col("y"), "p"))
         half = stats.select("station_a", "station_b", F.col("p_n").cast("long").alias("n"),
                             pearson_from_parts("p").alias("r"))
-    mirrored = half.select(F.col("station_b").alias("station_a"), F.col("station_a").alias("station_b"), "n", "r")
-    return half.unionByName(mirrored)
+    def ordered(x: str, y: str):
+        return F.struct(F.col(x).alias("station_a"), F.col(y).alias("station_b"), "n", "r")
+
+    both = F.explode(F.array(ordered("station_a", "station_b"), ordered("station_b", "station_a")))
+    return half.select(both.alias("_p")).select("_p.*")
 
 
 def _all_pairs(v: DataFrame, block_size: int, n_stations: int | None) -> DataFrame:
