@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideline.llm import near_duplicates
+from tideline.llm import near_duplicates, repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies or near copies of one another."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without passages that occur more than once."""
+    return (repeated_passages.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                    "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")))
