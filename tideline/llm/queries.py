@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import near_duplicates, repeated_passages
+from tideline.llm import decontamination, near_duplicates, repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,11 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return (repeated_passages.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document was taken from benchmark items, and from which."""
+    found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.suffix_sort import SuffixSorter
 from tideline.llm.tables import KeyFilter, written
-from tideline.llm.text import SpanHasher, Texts, mix, text_blocks, texts_of
+from tideline.llm.text import SpanHasher, Texts, least_in_windows, mix, text_blocks, texts_of
 
 LENGTH = 200
 ANCHOR_BYTES = 24
@@ -41,17 +41,6 @@ class Segments(NamedTuple):
     shift: np.ndarray    # from the first window to the anchor
 
 
-def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` consecutive values, from running minima of blocks."""
-    n = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[:len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
-
-
 def segments_of(texts: Texts, length: int) -> Segments:
     """All windows of the texts, by anchor. Windows never cross texts."""
     size = len(texts.data)
@@ -61,8 +50,7 @@ def segments_of(texts: Texts, length: int) -> Segments:
     span = SpanHasher(texts.data)
     at = np.arange(size - k + 1)
     grams = mix(span(at, at + k))
-    place = np.uint64((1 << size.bit_length()) - 1)
-    anchors = (least_in_windows(grams & ~place | at.astype(np.uint64), length - k + 1) & place).astype(np.int64)
+    anchors = least_in_windows(grams, length - k + 1)
     row = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(texts.offsets))[:len(anchors)]
     window = np.flatnonzero(np.arange(len(anchors)) + length <= texts.offsets[row + 1])
     anchors, row = anchors[window], row[window]

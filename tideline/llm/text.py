@@ -138,3 +138,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     keep = np.ones(len(values), bool)
     keep[1:] = values[1:] != values[:-1]
     return values[keep]
+
+
+def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each ``width`` consecutive hashes stands, the first among equals.
+
+    The place is packed below the hash's leading bits; running minima of
+    blocks, from both sides, then give the minimum of every window.
+    """
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.int64)
+    place = np.uint64((1 << len(hashes).bit_length()) - 1)
+    padded = np.full(-(-len(hashes) // width) * width, 2**64 - 1, np.uint64)
+    padded[:len(hashes)] = hashes & ~place | np.arange(len(hashes), dtype=np.uint64)
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return (np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & place).astype(np.int64)
