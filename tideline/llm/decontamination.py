@@ -40,8 +40,9 @@ def _runs(hashes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
 def _fingerprints(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the chosen grams."""
     grams = sequence_hashes(hashes, GRAM_WORDS)
-    chosen = np.unique(least_in_windows(grams, WINDOW - GRAM_WORDS + 1)[_runs(hashes, first, WINDOW)])
-    return chosen, grams[chosen]
+    chosen = np.zeros(len(grams), bool)
+    chosen[least_in_windows(grams, WINDOW - GRAM_WORDS + 1)[_runs(hashes, first, WINDOW)]] = True
+    return np.flatnonzero(chosen), grams[chosen]
 
 
 def _surroundings(hashes: np.ndarray, first: np.ndarray, place: np.ndarray, outside: int) -> pa.Array:

@@ -131,7 +131,8 @@ def _segment_texts(wanted: KeyFilter, length: int):
         for rows, texts in text_blocks(batches):
             found = segments_of(texts, length)
             some = np.flatnonzero(wanted.passes(found.anchor))
-            some = some[np.unique(found.content[some], return_index=True)[1]]
+            some = some[np.argsort(found.content[some])]
+            some = some[np.diff(found.content[some], prepend=np.uint64(0)) != 0]
             start = found.start[some]
             pieces = [texts.data[i:i + n + length - 1].tobytes() for i, n in zip(start, found.count[some])]
             yield pa.record_batch({"anchor": found.anchor[some].view(np.int64), "content": found.content[some].view(np.int64),
@@ -150,8 +151,15 @@ def _sorted_windows(length: int):
         segment = np.repeat(np.arange(len(counts)), counts)
         window = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
         anchor = np.unique(part["anchor"].to_numpy(), return_inverse=True)[1]
-        groups = anchor[segment] * (length + 1) + part["shift"].to_numpy()[segment] - window
-        repeated = SuffixSorter(texts.data, length).repeated(texts.offsets[segment] + window, groups)
+        suffixes, starts = SuffixSorter(texts.data, length), texts.offsets[segment] + window
+        # Equal windows also have the anchor at the same place and the same first half.
+        groups = mix((anchor[segment] * (length + 1) + part["shift"].to_numpy()[segment] - window).astype(np.uint64))
+        groups ^= suffixes.span(starts, starts + length // 2)
+        order = np.argsort(groups)
+        same = groups[order[1:]] == groups[order[:-1]]
+        some = order[np.append(same, False) | np.append(False, same)[:len(order)]] if len(order) else order
+        repeated = np.zeros(len(starts), bool)
+        repeated[some] = suffixes.repeated(starts[some], groups[some])
         edge = np.concatenate(([True], segment[1:] != segment[:-1])) if len(segment) else np.zeros(0, bool)
         first = np.flatnonzero(repeated & (edge | ~np.concatenate(([False], repeated))[:len(repeated)]))
         last = np.flatnonzero(repeated & (np.append(edge[1:], True) | ~np.append(repeated[1:], False))[:len(repeated)])

@@ -20,13 +20,16 @@ class SuffixSorter:
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common prefix of suffixes ``a`` and ``b``, up to the limit."""
-        low = np.zeros(len(a), np.int64)
-        high = np.minimum(self.limit, len(self.data) - np.maximum(a, b))
+        length = np.minimum(self.limit, len(self.data) - np.maximum(a, b))
+        unequal = np.flatnonzero(self.span(a, a + length) != self.span(b, b + length))
+        a, b = a[unequal], b[unequal]
+        low, high = np.zeros(len(a), np.int64), length[unequal] - 1
         for _ in range(int(self.limit).bit_length()):
             middle = (low + high + 1) >> 1
             equal = self.span(a, a + middle) == self.span(b, b + middle)
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
-        return low
+        length[unequal] = low
+        return length
 
     def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether suffix ``a`` comes before ``b``; ``or_equal`` says what ties give."""
