@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import decontamination, near_duplicates, repeated_passages
+from tideline.llm import (decontamination, line_rules, near_duplicates, packing, quality_classifier,
+                          repeated_passages, word_pieces)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2048 tokens."""
+    return (packing.pack(table(spark, folder, "documents"), tokenizer_file())
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from the labelled ones."""
+    scored = quality_classifier.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", F.expr(quality_classifier.HELD_OUT).alias("held_out"),
+                         F.col("quality_score").alias("score"), F.expr("int(quality_score >= 0.5)").alias("predicted"))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies or near copies of one another."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
@@ -30,3 +51,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, and the numbers behind it."""
+    return line_rules.judged(table(spark, folder, "documents")).drop("text_key", "removed_lines")
+
+
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many word pieces each document has."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_pieces.with_piece_counts(table(spark, folder, "documents"), vocabulary).select("doc_id", "n_pieces")

@@ -56,11 +56,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """Prefix polynomial hashes: the hash of any span in constant time."""
+    """Prefix polynomial hashes: the hash of any span of bytes, or of hashes, in constant time."""
 
     def __init__(self, data: np.ndarray):
+        codes = _CODES[data] if data.dtype == np.uint8 else data
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * _power_table(_BASE, len(data))[:len(data)], out=self.prefix[1:])
+        np.cumsum(codes * _power_table(_BASE, len(data))[:len(data)], out=self.prefix[1:])
         self.inverse = _power_table(pow(_BASE, -1, 2**64), len(data))
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
