@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import (decontamination, line_rules, near_duplicates, packing, quality_classifier,
-                          repeated_passages, word_pieces)
+from tideline.llm import (decontamination, language_id, line_rules, near_duplicates, packing,
+                          quality_classifier, repeated_passages, word_pieces)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,10 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many word pieces each document has."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return word_pieces.with_piece_counts(table(spark, folder, "documents"), vocabulary).select("doc_id", "n_pieces")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, read from its text."""
+    found = language_id.with_languages(table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return found.select("doc_id", F.expr(language_id.HELD_OUT).alias("held_out"), F.col("language.name").alias("lang_pred"),
+                        "language.score")
