@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import (decontamination, language_id, line_rules, near_duplicates, packing,
+from tideline.llm import (decontamination, katz, language_id, line_rules, near_duplicates, packing,
                           quality_classifier, repeated_passages, word_pieces)
 
 
@@ -69,3 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language_id.with_languages(table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", F.expr(language_id.HELD_OUT).alias("held_out"), F.col("language.name").alias("lang_pred"),
                         "language.score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of the others."""
+    return katz.scored(table(spark, folder, "documents"))
