@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts lose passages that other places have too; their lengths follow."""
     cut = without_repeats(docs, whole_characters=True)
-    text = F.when(F.col("cut.n_removed") > 0, F.decode("cut.kept", F.lit("UTF-8"))).otherwise(F.col("text"))
+    text = F.when(F.col("cut.n_removed") > 0, F.decode("cut.kept", "UTF-8")).otherwise(F.col("text"))
     shorter = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, F.length("text"))
