@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from tests.frames import compare, duck
 from tideline.operators import sql
+from tideline.plans import jobs
 from tideline.plans.incremental import merge_late_readings
+from tideline.session import state_folder
 from tideline.sources.commit import list_committed
 from tideline.sources.tables import read_table
 from tideline.streaming.hourly_means import run_hourly_means
@@ -21,18 +24,41 @@ def test_merge_resumes_after_stop_and_equals_rebuild(spark, scratch_dir):
     folder = tables("sf0.001")
     raw, known = read_table(spark, folder, "readings"), read_table(spark, folder, "sensor_vars")
     state = os.path.join(scratch_dir, "merge")
-    merge_late_readings(raw, known, state, compact_every=2, max_batches=3).count()
-    assert len(list_committed(spark, f"{state}/deltas")) == 3
-    final = merge_late_readings(raw, known, state, compact_every=2)
+    merge_late_readings(raw, known, state, max_batches=3).count()
+    assert len(list_committed(spark, f"{state}/days")) == 3
+    final = merge_late_readings(raw, known, state)
     n_days = raw.select(F.to_date("loaded_at")).distinct().count()
-    assert len(list_committed(spark, f"{state}/deltas")) == n_days
+    assert len(list_committed(spark, f"{state}/days")) == n_days
     want = duck(sql.load("merge_late_readings"), folder)
     problems = compare(final.toPandas(), want, KEY)
     assert not problems, "\n".join(problems)
-    again = merge_late_readings(raw, known, state, compact_every=2)
+    again = merge_late_readings(raw, known, state)
     assert again.count() == final.count()
 
 
+def test_rows_added_to_a_merged_day_are_not_lost(spark, scratch_dir):
+    """The registered job, run again after the same day and a new one have grown."""
+    schema = ("reading_id long, station string, variable string, ts timestamp_ntz, value double, "
+              "loaded_at timestamp_ntz, source_file string")
+    day = lambda d, h: dt.datetime(2025, 1, d, h)
+    root = os.path.join(scratch_dir, "feed")
+    spark.createDataFrame([("pwl", "level", "m", -5.0, 5.0)], "variable string, label string, unit string, "
+                          "lower_limit double, upper_limit double").write.parquet(f"{root}/sensor_vars.parquet")
+
+    def deliver(*rows):
+        spark.createDataFrame([(*r, "f") for r in rows], schema).write.mode("append").parquet(f"{root}/readings.parquet")
+        return {(r.station, r.ts.hour): r.value for r in jobs.merge_late_readings(spark, root).collect()}
+
+    assert deliver((1, "a", "pwl", day(1, 1), 1.0, day(1, 2)), (2, "a", "pwl", day(1, 2), 2.0, day(2, 3))) == {
+        ("a", 1): 1.0, ("a", 2): 2.0}
+    folder = state_folder(spark, "merge_late_readings", f"{root}/readings.parquet")
+    before = set(list_committed(spark, f"{folder}/days"))
+    got = deliver((3, "b", "pwl", day(1, 1), 3.0, day(1, 9)), (4, "a", "PWL ", day(1, 2), 2.5, day(3, 1)))
+    assert got == {("a", 1): 1.0, ("a", 2): 2.5, ("b", 1): 3.0}
+    added = set(list_committed(spark, f"{folder}/days")) - before
+    assert {name[:14] for name in added} == {"day=2025-01-01", "day=2025-01-03"}
+
+
 def test_stream_in_daily_files_equals_batch(spark, scratch_dir):
     folder = tables("sf0.001")
     raw = read_table(spark, folder, "readings")

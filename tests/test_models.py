@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tideline.operators import models, scoring
 from tideline.operators.cleaning import latest_readings
 from tideline.operators.hourly import station_grid
-from tideline.operators.modelling import build_feature_table
+from tideline.operators.modelling import build_feature_table, feature_group
 from tideline.sources.model_store import load_model, save_model
 from tideline.sources.tables import READINGS_SCHEMA
 
@@ -91,3 +91,19 @@ def test_batch_scoring_matches_mllib(tide_table):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_gap_across_the_cutoff_gives_no_label_and_no_later_value(spark):
+    """Levels 0, 1, 2, ... with hours 59 to 63 missing; validation begins at hour 60."""
+    start = dt.datetime(2025, 1, 1)
+    rows = [("a", start + dt.timedelta(hours=h), None if 59 <= h < 64 else float(h)) for h in range(80)]
+    grid = spark.createDataFrame(rows, "station string, hour timestamp_ntz, pwl double")
+    for v in ("atp", "wtp", "wsd", "wgt", "wdr", "bpr"):
+        grid = grid.withColumn(v, F.lit(1.0))
+    links = spark.createDataFrame([], "station string, role string, neighbor string")
+    table, _ = build_feature_table(grid, links, warmup=48)
+    labelled = models.with_labels(models.with_split(table, "2025-01-03 12:00:00"))
+    got = {int((r.hour - start).total_seconds() // 3600): r for r in labelled.collect()}
+    assert got[57].label_1 == 58.0 and got[58].label_1 is None and got[62].label_1 is None and got[63].label_1 == 64.0
+    assert [got[h].pwl for h in (58, 59, 63, 64)] == [58.0, 58.0, 58.0, 64.0]
+    assert got[59].dlag_1 == 0.0 and feature_group(table, "dlag_1") == "recent levels"

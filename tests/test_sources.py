@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.operators import scoring
 from tideline.operators.quality import select_sensors
 from tideline.sources.commit import committed_path, list_committed, write_committed
+from tideline.sources.tables import write_partitions
 from tideline.sources.wide import read_sensor_export
 
 
@@ -80,3 +81,18 @@ def test_time_range_and_first_per_key(spark):
     assert filter_time_range(df, "2025-01-01 00:00:00").count() == 2
     firsts = {r["k"]: r["ts"] for r in first_per_key(df, ["k"], ["ts"]).collect()}
     assert firsts == {1: dt.datetime(2024, 12, 31), 2: dt.datetime(2025, 1, 3)}
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "forecasts")
+    log = spark.range(400_000).select(F.col("id"), F.rand(1).alias("x"), (F.col("id") % 2).cast("int").alias("horizon"))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(advisory, "256k")
+    try:
+        write_partitions(log.repartition(16), path, ["horizon"])
+    finally:
+        spark.conf.unset(advisory)
+    written = spark.read.parquet(path)
+    assert written.where("horizon = 0").select(F.input_file_name()).distinct().count() > 1
+    write_partitions(log.where("horizon = 1 and id < 100"), path, ["horizon"])
+    assert {r.horizon: r["count"] for r in spark.read.parquet(path).groupBy("horizon").count().collect()} == {0: 200_000, 1: 50}

@@ -2,14 +2,21 @@
 
 Steps, all inside one station-partitioned pipeline:
 
-1. fill every sensor column: straight-line interpolation of the first 6
-   hours of a gap, then forward fill up to 12 hours, then backward fill up
-   to 12 hours (each step reads the previous step's output);
+1. fill every sensor column. A forecast must not know what comes after it,
+   so by default only the last value is carried on, up to 12 hours. With
+   ``causal=False``: straight-line interpolation of the first 6 hours of a
+   gap, then forward fill up to 12 hours, then backward fill up to 12 hours
+   (each step reads the previous step's output);
 2. derive tidal, lunar, wind, pressure, lag, rolling, rate and calendar
    features on the complete hourly grid, and neighbour gradients and the
    spatial anomaly from the neighbours' filled values;
-3. fill derived features (forward, backward, then 0) and drop each
-   station's warm-up hours, then the hours whose level stayed missing.
+3. fill derived features (forward, without ``causal`` also backward, then 0)
+   and drop each station's warm-up hours, then the hours whose level stayed
+   missing.
+
+``observed_pwl`` keeps the level as it was measured, null where it was filled:
+labels and scores come from it alone. Each feature's group is stated where the
+feature is made and kept in its column's metadata (see ``feature_group``).
 
 Level features are expressed relative to the current level (``pwl - lag``,
 ``pwl - rolling mean``) so that gauges on different datums share one model.
@@ -54,10 +61,14 @@ def _anchors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fill_chain(grid: DataFrame, cols: Sequence[str] = VARIABLES, interp_limit: int = 6,
-               ffill_limit: int = 12, bfill_limit: int = 12) -> DataFrame:
+               ffill_limit: int = 12, bfill_limit: int = 12, causal: bool = False) -> DataFrame:
     """Interpolate, then forward fill, then backward fill each column, as
-    three successive projections over the station window."""
+    three successive projections over the station window. ``causal``: forward
+    fill only, so that no hour sees a later one."""
     base = grid.columns
+    if causal:
+        recent = _w().rowsBetween(-ffill_limit, 0)
+        return grid.select(*[F.last(c, True).over(recent).alias(c) if c in cols else F.col(c) for c in base])
     s = _anchors(grid, cols)
     out = []
     for c in cols:
@@ -80,46 +91,52 @@ def fill_chain(grid: DataFrame, cols: Sequence[str] = VARIABLES, interp_limit: i
                F.col(f"_n_{c}.v")).alias(c) for c in cols]).select(*base)
 
 
+def feature_group(table: DataFrame, name: str) -> str:
+    """The group that the code which made the feature put it in."""
+    return table.schema[name].metadata["group"]
+
+
 def feature_columns(grid: DataFrame) -> DataFrame:
     """Per-station features on a filled, complete grid."""
     w = _w()
-    cols: dict[str, Column] = {}
-    cols.update(tidal_harmonics("hour"))
-    cols.update(lunar_cycle("hour"))
-    wind = wind_components(F.col("wsd"), F.col("wdr"))
-    cols.update(wind)
-    cols["wind_stress"] = wind_stress(F.col("wsd"))
-    cols["gust_factor"] = F.col("wgt") - F.col("wsd")
-    for k in (1, 3, 6):
-        cols[f"bpr_change_{k}h"] = F.col("bpr") - F.lag("bpr", k).over(w)
+    features: list[Column] = []
+
+    def add(group: str, **columns: Column) -> None:
+        features.extend(c.alias(name, metadata={"group": group}) for name, c in columns.items())
+
+    add("tide", **tidal_harmonics("hour"))
+    add("moon", **lunar_cycle("hour"))
+    add("wind", **wind_components(F.col("wsd"), F.col("wdr")), wind_stress=wind_stress(F.col("wsd")),
+        gust_factor=F.col("wgt") - F.col("wsd"))
+    add("pressure", **{f"bpr_change_{k}h": F.col("bpr") - F.lag("bpr", k).over(w) for k in (1, 3, 6)})
     b1, b2 = F.lag("bpr", 1).over(w), F.lag("bpr", 2).over(w)
-    cols["bpr_accel"] = (F.col("bpr") - b1) - (b1 - b2)
-    cols["water_air"] = F.col("wtp") - F.col("atp")
-    for k in LAGS:
-        cols[f"dlag_{k}"] = F.col("pwl") - F.lag("pwl", k).over(w)
+    add("pressure", bpr_accel=(F.col("bpr") - b1) - (b1 - b2))
+    add("temperature", water_air=F.col("wtp") - F.col("atp"))
+    add("recent levels", **{f"dlag_{k}": F.col("pwl") - F.lag("pwl", k).over(w) for k in LAGS})
     for n in ROLLING:
         frame = w.rowsBetween(-n, -1)
         full = F.count("pwl").over(frame) == n
-        cols[f"dmean_{n}"] = F.when(full, F.col("pwl") - F.avg("pwl").over(frame))
-        cols[f"std_{n}"] = F.when(full, F.stddev_samp("pwl").over(frame))
+        add("level statistics", **{f"dmean_{n}": F.when(full, F.col("pwl") - F.avg("pwl").over(frame)),
+                                   f"std_{n}": F.when(full, F.stddev_samp("pwl").over(frame))})
     parts = calendar_parts("hour")
     for name, period in (("hour_of_day", 24), ("day_of_year", 365), ("month", 12)):
         s, c = cyclical(parts[name], period)
-        cols[f"{name}_sin"], cols[f"{name}_cos"] = s, c
-    cols["weekday"] = parts["weekday"].cast("double")
-    return grid.select("station", "hour", "pwl", *[c.alias(n) for n, c in cols.items()],
+        add("calendar", **{f"{name}_sin": s, f"{name}_cos": c})
+    add("calendar", weekday=parts["weekday"].cast("double"))
+    return grid.select("station", "hour", "pwl", "observed_pwl", *features,
                        *[F.col(v).alias(f"raw_{v}") for v in VARIABLES],
                        F.row_number().over(w).alias("_row"))
 
 
-def build_feature_table(grid: DataFrame, links: DataFrame, warmup: int = 48) -> tuple[DataFrame, list[str]]:
+def build_feature_table(grid: DataFrame, links: DataFrame, warmup: int = 48,
+                        causal: bool = True) -> tuple[DataFrame, list[str]]:
     """The modelling table and its ordered candidate feature names.
 
     ``grid`` is the raw station grid (see ``station_grid``). Rows: one per
     station hour after the warm-up with a level value. Columns: station,
-    hour, pwl, then the features.
+    hour, pwl, observed_pwl, then the features.
     """
-    filled = fill_chain(grid)
+    filled = fill_chain(grid.withColumn("observed_pwl", F.col("pwl")), causal=causal)
     own = feature_columns(filled)
     grads = spatial.neighbor_gradients(filled, filled, links).drop("water_air")
     anom = spatial.spatial_anomaly(filled, filled, links).select(
@@ -127,12 +144,12 @@ def build_feature_table(grid: DataFrame, links: DataFrame, warmup: int = 48) ->
         F.col("neighbor_std").alias("neighbor_spread"), F.col("anomaly").alias("level_anomaly"))
     table = own.join(grads, ["station", "hour"], "left").join(anom, ["station", "hour"], "left")
     raw = [f"raw_{v}" for v in VARIABLES]
-    names = [c for c in table.columns if c not in ("station", "hour", "pwl", "_row", *raw)]
-    # Derived features: forward fill up to 12 hours, then backward, then 0.
+    names = [c for c in table.columns if c not in ("station", "hour", "pwl", "observed_pwl", "_row", *raw)]
     w = _w()
-    fill = [F.coalesce(F.col(c), F.last(c, True).over(w.rowsBetween(-12, 0)),
-                       F.first(c, True).over(w.rowsBetween(0, 12)), F.lit(0.0)).cast("double").alias(c)
-            for c in names]
-    table = table.select("station", "hour", "pwl", "_row", *raw, *fill)
+    ahead = lambda c: [] if causal else [F.first(c, True).over(w.rowsBetween(0, 12))]
+    group = lambda c: table.schema[c].metadata.get("group", "neighbours")
+    fill = [F.coalesce(F.col(c), F.last(c, True).over(w.rowsBetween(-12, 0)), *ahead(c), F.lit(0.0)).cast("double")
+            .alias(c, metadata={"group": group(c)}) for c in names]
+    table = table.select("station", "hour", "pwl", "observed_pwl", "_row", *raw, *fill)
     table = table.where((F.col("_row") > warmup) & F.col("pwl").isNotNull()).drop("_row")
     return table, names

@@ -1,19 +1,16 @@
 """Apply the readings feed to the curated table one arrival day at a time.
 
-The curated table is kept as a log-structured merge of write-once parts:
-
-* ``deltas/day=YYYY-MM-DD``: one committed part per arrival-day batch, the
-  batch's rows cleaned and reduced to one row per key;
-* ``snapshots/upto=YYYY-MM-DD``: every ``compact_every`` batches, the
-  previous snapshot and the deltas since are reduced into a new snapshot, so
-  reads never have to merge more than a few parts.
+The state of the table is one write-once part per arrival day: the day's rows
+cleaned and reduced to one row per key. A part is named after its day and after
+what it was made from, the number of feed rows and a digest of them. A day that
+has grown since, or whose rows have changed, so gets a new part, while all other
+days are left alone, and parts that no longer match the feed aren't read.
 
 The merge rule -- a key is replaced only by a later ``loaded_at``, or an
 equal one with a larger ``reading_id``, and ``first_loaded_at`` is the
 earliest arrival -- is associative, commutative and idempotent. Applying the
 batches in day order, resuming after a stop, or redoing a batch whose commit
 marker was never written therefore all give the table a full rebuild gives.
-Batch progress is exactly the set of committed delta parts.
 """
 
 from __future__ import annotations
@@ -26,7 +23,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import ntz
 from tideline.operators.cleaning import normalize_readings
 from tideline.operators.lookup import lookup_side
-from tideline.session import job_folder
+from tideline.session import state_folder
 from tideline.sources.commit import committed_path, list_committed, write_committed
 from tideline.sources.tables import read_table
 
@@ -49,13 +46,16 @@ def clean_batch(raw: DataFrame, known_variables: DataFrame) -> DataFrame:
     return norm.select(*KEY, "value", "reading_id", "loaded_at", F.col("loaded_at").alias("first_loaded_at"))
 
 
-def arrival_days(raw: DataFrame) -> list[dt.date]:
-    """Distinct arrival days of the feed (one small row per day)."""
-    return [r[0] for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+def arrival_batches(raw: DataFrame) -> dict[dt.date, str]:
+    """Each arrival day's part name, in day order (one small row per day)."""
+    digest = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    days = (raw.where("loaded_at is not null").groupBy(F.to_date("loaded_at").alias("day"))
+            .agg(F.count("*").alias("rows"), F.hex(F.xxhash64(digest)).alias("digest")).orderBy("day").collect())
+    return {r["day"]: f"day={r['day'].isoformat()}-{r['rows']}-{r['digest']}" for r in days}
 
 
 def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
-                        compact_every: int = 7, max_batches: int | None = None) -> DataFrame:
+                        max_batches: int | None = None) -> DataFrame:
     """Merge every pending arrival-day batch into the table at ``state_dir``
     and return the table.
 
@@ -65,64 +65,27 @@ def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
     spark = raw.sparkSession
     # The catalog's size is checked once, not once per batch.
     known = lookup_side(sensor_vars.select("variable"))
-    done = {name.split("=", 1)[1] for name in list_committed(spark, f"{state_dir}/deltas")}
-    applied = 0
-    for day in arrival_days(raw):
-        tag = day.isoformat()
-        if tag in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        start = ntz(f"{tag} 00:00:00")
-        end = ntz(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00")
+    batches = arrival_batches(raw)
+    done = set(list_committed(spark, f"{state_dir}/days"))
+    pending = [day for day, name in batches.items() if name not in done][:max_batches]
+    for day in pending:
+        start, end = ntz(f"{day} 00:00:00"), ntz(f"{day + dt.timedelta(days=1)} 00:00:00")
         batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        write_committed(reduce_versions(clean_batch(batch, known)), f"{state_dir}/deltas/day={tag}")
-        done.add(tag)
-        applied += 1
-        if len(done) % compact_every == 0:
-            compact(spark, state_dir)
-    return current_table(spark, state_dir)
-
-
-def _parts(spark: SparkSession, state_dir: str) -> tuple[str | None, list[str]]:
-    """The latest snapshot and the committed deltas after it."""
-    snaps = list_committed(spark, f"{state_dir}/snapshots")
-    latest = snaps[-1] if snaps else None
-    upto = latest.split("=", 1)[1] if latest else ""
-    deltas = [d for d in list_committed(spark, f"{state_dir}/deltas") if d.split("=", 1)[1] > upto]
-    snap_path = committed_path(spark, f"{state_dir}/snapshots/{latest}") if latest else None
-    return snap_path, [committed_path(spark, f"{state_dir}/deltas/{d}") for d in deltas]
-
-
-def _deltas_after(spark: SparkSession, state_dir: str) -> list[str]:
-    snaps = list_committed(spark, f"{state_dir}/snapshots")
-    upto = snaps[-1].split("=", 1)[1] if snaps else ""
-    return [d.split("=", 1)[1] for d in list_committed(spark, f"{state_dir}/deltas") if d.split("=", 1)[1] > upto]
-
-
-def compact(spark: SparkSession, state_dir: str) -> None:
-    """Reduce the latest snapshot and the deltas after it into a new snapshot."""
-    pending = _deltas_after(spark, state_dir)
-    if not pending:
-        return
-    write_committed(_merged(spark, state_dir), f"{state_dir}/snapshots/upto={pending[-1]}")
-
-
-def _merged(spark: SparkSession, state_dir: str) -> DataFrame:
-    snap, deltas = _parts(spark, state_dir)
-    paths = ([snap] if snap else []) + deltas
-    if not paths:
+        write_committed(reduce_versions(clean_batch(batch, known)), f"{state_dir}/days/{batches[day]}")
+    merged = [name for day, name in batches.items() if name in done or day in pending]
+    return current_table(spark, state_dir, merged)
+
+
+def current_table(spark: SparkSession, state_dir: str, parts: list[str]) -> DataFrame:
+    """The curated table: the winning version of each key over the given day parts."""
+    if not parts:
         schema = ("station string, variable string, ts timestamp_ntz, value double, reading_id bigint, "
                   "loaded_at timestamp_ntz, first_loaded_at timestamp_ntz")
         return spark.createDataFrame([], schema)
-    return reduce_versions(spark.read.parquet(*paths).select(*COLUMNS))
-
-
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The curated table: latest snapshot merged with later deltas."""
-    return _merged(spark, state_dir).select(*COLUMNS)
+    paths = [committed_path(spark, f"{state_dir}/days/{name}") for name in parts]
+    return reduce_versions(spark.read.parquet(*paths).select(*COLUMNS)).select(*COLUMNS)
 
 
 def merge_late_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    state = job_folder(spark, "merge_late_readings", root)
+    state = state_folder(spark, "merge_late_readings", f"{root.rstrip('/')}/readings.parquet")
     return merge_late_readings(read_table(spark, root, "readings"), read_table(spark, root, "sensor_vars"), state)

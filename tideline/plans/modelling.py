@@ -286,32 +286,13 @@ def holdout_report(spark: SparkSession, root: str) -> DataFrame:
     return scoring.compare_splits(allfc)
 
 
-# Overlapping feature groups of the modelling table, as substrings of the
-# feature names: a feature counts in every group whose pattern it contains.
-FEATURE_GROUP_PATTERNS = [
-    ("astronomical", "m2_"), ("astronomical", "s2_"), ("astronomical", "n2_"), ("astronomical", "k1_"),
-    ("astronomical", "lunar"), ("astronomical", "spring"),
-    ("wind", "wind"), ("wind", "gust"),
-    ("pressure", "bpr"), ("pressure", "pressure"),
-    ("temperature", "wtp"), ("temperature", "water_air"),
-    ("spatial", "north"), ("spatial", "bay"), ("spatial", "neighbor"), ("spatial", "anomaly"),
-    ("temporal_lags", "dlag"),
-    ("rolling_stats", "dmean"), ("rolling_stats", "std_"),
-    ("rates", "change"), ("rates", "accel"),
-    ("time_encoding", "_sin"), ("time_encoding", "_cos"), ("time_encoding", "weekday"),
-]
-
-
 def feature_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Features per group and horizon in the stored manifest; groups
-    overlap, and a group without features counts 0."""
-    _, _, folder = readings_feature_table(spark, root)
-    manifest = manifest_table(spark, f"{folder}/manifest")
-    patterns = spark.createDataFrame(FEATURE_GROUP_PATTERNS, "group string, pattern string")
-    # The pattern list is fixed in code (a few dozen rows), so it is broadcast.
-    hits = manifest.join(F.broadcast(patterns), F.col("feature").contains(F.col("pattern"))) \
-                   .groupBy("horizon", "group").agg(F.count_distinct("feature").alias("n_features"))
-    slots = patterns.select("group").distinct().select(
-        "group", F.explode(F.array(*[F.lit(h) for h in models.HORIZONS])).alias("horizon"))
-    return slots.join(hits, ["horizon", "group"], "left").select(
-        "horizon", "group", F.coalesce("n_features", F.lit(0)).alias("n_features"))
+    """How many of the kept features each horizon has from every group.
+
+    A group of which nothing was kept counts 0.
+    """
+    table, lists, _ = readings_feature_table(spark, root)
+    groups = {f.name: f.metadata["group"] for f in table.schema if "group" in f.metadata}
+    kept = {h: [groups[name] for name in names] for h, names in lists.items()}
+    return spark.createDataFrame([(h, g, names.count(g)) for h, names in kept.items() for g in sorted(set(groups.values()))],
+                                 "horizon int, group string, n_features long")

@@ -97,3 +97,12 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     key = [code_fingerprint()] + [input_fingerprint(spark, i) for i in inputs]
     digest = hashlib.sha1("\x00".join(key).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tideline/{job}/{digest}"
+
+
+def state_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The lasting folder of a job that keeps state about the table at ``path``.
+
+    Unlike ``job_folder`` it stays the same when the table grows, so a later run
+    goes on from what earlier ones did. The job itself has to notice changes.
+    """
+    return f"{checkpoint_root(spark)}/tideline/{job}/{hashlib.sha1(path.rstrip('/').encode()).hexdigest()[:16]}"

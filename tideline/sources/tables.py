@@ -112,9 +112,10 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     partitions present in ``df`` (dynamic partition overwrite).
 
     Rows are clustered by the partition columns first so that each task
-    writes few files per partition.
+    writes few files per partition; a large partition is split over several
+    tasks, each of about the session's advisory partition size.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
