@@ -27,7 +27,7 @@ from tideline.llm.text import WHITE_SPACE, SpanHasher, mix, text_blocks
 HELD_OUT = "(coalesce(crc32(cast(doc_id as string)), 0) % 5 = 1)"
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 #: The end of a text is a token, and what stands before its first word.
 END = np.uint64(1)
 _FOLLOWER_BYTES = 5
@@ -41,6 +41,23 @@ def _unpacked(value: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(value), kind)
 
 
+def _packed_sorted(values: np.ndarray) -> bytes:
+    """Sorted hashes as differences, byte by byte: the leading bytes are mostly zero."""
+    return _packed(np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpacked_sorted(value: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpacked(value, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _rows(batches):
+    """One block at a time; several are large together."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def discounts(numbers: np.ndarray) -> np.ndarray:
     """What each count from 0 to ``DISCOUNTED`` is multiplied with.
 
@@ -95,11 +112,12 @@ def _blocks(batches):
         new = np.append(True, np.diff(hashes[order]) != 0)
         tokens = np.empty(len(hashes), np.int32)
         tokens[order] = np.cumsum(new) - 1
+        words = hashes[order][new]
         column = lambda i: pa.array([pa.concat_arrays([w[i] for w in waiting]).to_pylist()])
         return pa.record_batch({
             "block": pa.array([task << 32 | number]), "doc_ids": column(1).cast(pa.list_(pa.int64())), "held_out": column(2),
             "sizes": [_packed(np.concatenate([w[3] for w in waiting]))], "tokens": [_packed(tokens)],
-            "words": [hashes[order][new].tobytes()]})
+            "words": [_packed_sorted(words)], "n_words": [len(words)], "end_word": [int(np.searchsorted(words, END))]})
     for rows, texts in text_blocks(batches):
         texts = texts.lower()
         words = texts.words(WHITE_SPACE)
@@ -114,7 +132,8 @@ def _blocks(batches):
         yield block()
 
 
-_BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, sizes binary, tokens binary, words binary"
+_BLOCK = ("block long, doc_ids array<long>, held_out array<boolean>, sizes binary, tokens binary, words binary, "
+          "n_words long, end_word long")
 
 
 def _trained(row: dict) -> np.ndarray:
@@ -130,14 +149,13 @@ def _cuts(words: np.ndarray, parts: int) -> np.ndarray:
 
 def _word_counts(parts: int):
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
-                counts, cuts = np.bincount(tokens[_trained(row)], minlength=len(words)), _cuts(words, parts)
-                ranges = list(zip(cuts[:-1], cuts[1:]))
-                yield pa.record_batch({"part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts),
-                                       "words": [words[i:j].tobytes() for i, j in ranges],
-                                       "counts": [_packed(counts[i:j]) for i, j in ranges]})
+        for row in _rows(batches):
+            words, tokens = _unpacked_sorted(row["words"]), _unpacked(row["tokens"], np.int32)
+            counts, cuts = np.bincount(tokens[_trained(row)], minlength=len(words)), _cuts(words, parts)
+            ranges = list(zip(cuts[:-1], cuts[1:]))
+            yield pa.record_batch({"part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts),
+                                   "words": [_packed_sorted(words[i:j]) for i, j in ranges],
+                                   "counts": [_packed(counts[i:j]) for i, j in ranges]})
     return run, "part int, block long, words binary, counts binary"
 
 
@@ -158,7 +176,7 @@ def _added(keys: np.ndarray, counts: np.ndarray):
 
 
 def _word_totals(part: pa.Table) -> pa.Table:
-    words = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["words"]]
+    words = [_unpacked_sorted(x.as_py()) for x in part["words"]]
     counts = np.concatenate([_unpacked(x.as_py(), np.int64) for x in part["counts"]])
     total, once = _added(np.concatenate(words), counts)
     ends = np.cumsum([len(w) for w in words])
@@ -174,16 +192,16 @@ def _pairs(tokens: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def _block_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's words, its distinct pairs (history * words + follower), each token's pair, and the tokens."""
-    words, tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
-    before = _pairs(tokens, _unpacked(row["sizes"], np.int64), int(np.searchsorted(words, END)))
-    keys = before.astype(np.int64) * len(words) + tokens
+def _block_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs (history * words + follower), each token's pair, and the tokens."""
+    tokens = _unpacked(row["tokens"], np.int32)
+    before = _pairs(tokens, _unpacked(row["sizes"], np.int64), row["end_word"])
+    keys = before.astype(np.int64) * row["n_words"] + tokens
     order = np.argsort(keys)
     new = np.append(True, np.diff(keys[order]) != 0)
     at = np.empty(len(keys), np.int64)
     at[order] = np.cumsum(new) - 1
-    return words, keys[order][new], at, tokens
+    return keys[order][new], at, tokens
 
 
 def _totals(pieces: list[dict], name: str, kind) -> np.ndarray:
@@ -193,25 +211,24 @@ def _totals(pieces: list[dict], name: str, kind) -> np.ndarray:
 
 def _pair_counts(parts: int):
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, pairs, at, _ = _block_pairs(row)
-                counts = np.bincount(at[_trained(row)], minlength=len(pairs)).astype(np.int64)
-                known = _totals(row["word_totals"], "totals", np.int64)
-                history, follower = np.divmod(pairs, len(words))
-                # A follower is told by some bytes of its hash, enough among those of one history.
-                codes = words[follower].view(np.uint8).reshape(-1, 8)[:, 8 - _FOLLOWER_BYTES:]
-                starts = np.flatnonzero(np.append(True, np.diff(history) != 0))
-                number = np.diff(np.append(starts, len(history)))
-                histories = words[history[starts]]
-                cuts = _cuts(histories, parts)
-                edges = np.append(starts, len(history))[cuts]
-                cut = lambda x, where: [x[i:j] for i, j in zip(where[:-1], where[1:])]
-                yield pa.record_batch({
-                    "part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts),
-                    "histories": [x.tobytes() for x in cut(histories, cuts)], "numbers": [_packed(x) for x in cut(number, cuts)],
-                    "followers": [x.tobytes() for x in cut(codes, edges)], "counts": [_packed(x) for x in cut(counts, edges)],
-                    "known": [_packed(x) for x in cut(known[follower], edges)]})
+        for row in _rows(batches):
+            words, (pairs, at, _) = _unpacked_sorted(row["words"]), _block_pairs(row)
+            counts = np.bincount(at[_trained(row)], minlength=len(pairs)).astype(np.int64)
+            known = _totals(row["word_totals"], "totals", np.int64)
+            history, follower = np.divmod(pairs, len(words))
+            # A follower is told by some bytes of its hash, enough among those of one history.
+            codes = words[follower].view(np.uint8).reshape(-1, 8)[:, 8 - _FOLLOWER_BYTES:]
+            starts = np.flatnonzero(np.append(True, np.diff(history) != 0))
+            number = np.diff(np.append(starts, len(history)))
+            histories = words[history[starts]]
+            cuts = _cuts(histories, parts)
+            edges = np.append(starts, len(history))[cuts]
+            cut = lambda x, where: [x[i:j] for i, j in zip(where[:-1], where[1:])]
+            yield pa.record_batch({
+                "part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts),
+                "histories": [_packed_sorted(x) for x in cut(histories, cuts)], "numbers": [_packed(x) for x in cut(number, cuts)],
+                "followers": [x.tobytes() for x in cut(codes, edges)], "counts": [_packed(x) for x in cut(counts, edges)],
+                "known": [_packed(x) for x in cut(known[follower], edges)]})
     return run, ("part int, block long, histories binary, numbers binary, followers binary, counts binary, known binary")
 
 
@@ -219,7 +236,7 @@ def _pair_totals(model: Words):
     """Totals of each block's pairs; for each history, how many followers have few counts, and their own probability."""
     def run(part: pa.Table) -> pa.Table:
         read = lambda name, kind: [_unpacked(x.as_py(), kind) for x in part[name]]
-        histories = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["histories"]]
+        histories = [_unpacked_sorted(x.as_py()) for x in part["histories"]]
         numbers, counts = read("numbers", np.int64), read("counts", np.int64)
         pair_ends, history_ends = (np.cumsum([len(x) for x in y])[:-1] for y in (counts, histories))
         distinct, place = np.unique(np.concatenate(histories), return_inverse=True)
@@ -235,7 +252,7 @@ def _pair_totals(model: Words):
         back = lambda x, kind: [_packed(y) for y in np.split(x[..., place].astype(kind), history_ends, axis=-1)]
         return pa.table({"block": part["block"], "part": part["part"],
                          "totals": [_packed(x) for x in np.split(total, pair_ends)],
-                         **{f"few_{r}": back(few[r - 1], np.int32) for r in range(1, DISCOUNTED + 1)}, "own": back(own, np.float64),
+                         **{f"few_{r}": back(few[r - 1], np.int32) for r in range(1, DISCOUNTED + 1)}, "own": back(own, np.float32),
                          "stats": pa.array([_numbers(total[once])] + [None] * (len(histories) - 1), pa.list_(pa.int64()))})
     few = ", ".join(f"few_{r} binary" for r in range(1, DISCOUNTED + 1))
     return run, f"block long, part int, totals binary, {few}, own binary, stats array<long>"
@@ -245,31 +262,30 @@ def _scores(model: Words, numbers: np.ndarray):
     by = discounts(numbers)
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, pairs, at, tokens = _block_pairs(row)
-                known = _totals(row["word_totals"], "totals", np.int64)
-                total = _totals(row["pair_totals"], "totals", np.int64)
-                history, follower = np.divmod(pairs, len(words))
-                starts = np.append(True, np.diff(history) != 0)
-                place, times = np.cumsum(starts) - 1, known[history[starts]].astype(float)
-                left = sum(_totals(row["pair_totals"], f"few_{r}", np.int32) * r * (1 - by[r]) for r in range(1, DISCOUNTED + 1))
-                # If nothing was discounted, as if one more follower had been a new one.
-                whole = (left <= 0) & (times > 0)
-                times, left = times + whole, np.where(whole, 1, left)
-                own = np.maximum(1 - _totals(row["pair_totals"], "own", np.float64), model.unknown)
-                backoff = np.where(times > 0, left / np.maximum(times, 1) / own, 1.0)
-                chance = np.where(total > 0, _discounted(total, by) / np.maximum(times, 1)[place],
-                                  backoff[place] * model.probability(known)[follower])
-                sizes = _unpacked(row["sizes"], np.int64)
-                first = np.cumsum(sizes) - sizes
-                n = model.tokens if model.distinct else 0
-                base = np.log10((known + 0.5) / (n + 0.5 * (model.distinct + 1)))
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
-                    "n_tokens": sizes, "n_known": np.add.reduceat((known > 0).astype(np.int64)[tokens], first),
-                    "base_score": np.add.reduceat(base[tokens], first),
-                    "score": np.add.reduceat(np.log10(chance)[at], first)})
+        for row in _rows(batches):
+            pairs, at, tokens = _block_pairs(row)
+            known = _totals(row["word_totals"], "totals", np.int64)
+            total = _totals(row["pair_totals"], "totals", np.int64)
+            history, follower = np.divmod(pairs, row["n_words"])
+            starts = np.append(True, np.diff(history) != 0)
+            place, times = np.cumsum(starts) - 1, known[history[starts]].astype(float)
+            left = sum(_totals(row["pair_totals"], f"few_{r}", np.int32) * r * (1 - by[r]) for r in range(1, DISCOUNTED + 1))
+            # If nothing was discounted, as if one more follower had been a new one.
+            whole = (left <= 0) & (times > 0)
+            times, left = times + whole, np.where(whole, 1, left)
+            own = np.maximum(1 - _totals(row["pair_totals"], "own", np.float32).astype(float), model.unknown)
+            backoff = np.where(times > 0, left / np.maximum(times, 1) / own, 1.0)
+            chance = np.where(total > 0, _discounted(total, by) / np.maximum(times, 1)[place],
+                              backoff[place] * model.probability(known)[follower])
+            sizes = _unpacked(row["sizes"], np.int64)
+            first = np.cumsum(sizes) - sizes
+            n = model.tokens if model.distinct else 0
+            base = np.log10((known + 0.5) / (n + 0.5 * (model.distinct + 1)))
+            yield pa.record_batch({
+                "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
+                "n_tokens": sizes, "n_known": np.add.reduceat((known > 0).astype(np.int64)[tokens], first),
+                "base_score": np.add.reduceat(base[tokens], first),
+                "score": np.add.reduceat(np.log10(chance)[at], first)})
     return run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -305,5 +321,5 @@ def scored(docs: DataFrame) -> DataFrame:
     model = Words.of(stats)
     counted = blocks.join(_by_block(word_totals, "word_totals"), "block")
     pair_totals = written(counted.mapInArrow(*_pair_counts(parts)).groupBy("part").applyInArrow(*_pair_totals(model)))
-    return (counted.join(_by_block(pair_totals, "pair_totals"), "block").mapInArrow(*_scores(model, _sum_of(pair_totals)[2:]))
+    return (counted.drop("words").join(_by_block(pair_totals, "pair_totals"), "block").mapInArrow(*_scores(model, _sum_of(pair_totals)[2:]))
             .withColumn("train_tokens", F.lit(int(stats[0])).cast("long")))
