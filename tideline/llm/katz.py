@@ -27,14 +27,14 @@ from tideline.llm.text import WHITE_SPACE, SpanHasher, mix, text_blocks
 HELD_OUT = "(coalesce(crc32(cast(doc_id as string)), 0) % 5 = 1)"
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_400_000
 #: The end of a text is a token, and what stands before its first word.
 END = np.uint64(1)
 _FOLLOWER_BYTES = 5
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 7)
 
 
 def _unpacked(value: bytes, kind) -> np.ndarray:
