@@ -199,12 +199,10 @@ def _set_components(texts: DataFrame, profiles: DataFrame, shingle_words: int, p
     shared = written(texts.mapInArrow(*_packed_index(shingle_words, parts)).groupBy("part")
                      .applyInArrow(_shared, "set_id long, shingles array<long>"))
     sizes = profiles.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    enough = F.col("shared") * 100 >= F.col("n") * percent
-    able = (shared.groupBy("set_id").agg(F.sum(F.size("shingles")).alias("shared"))
-            .join(sizes, "set_id").where(enough).select("set_id", "n"))
-    sets = written(shared.join(able, "set_id").groupBy("set_id", "n")
+    sets = written(shared.groupBy("set_id")
                    .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("shingles"))
-                   .withColumn("shared", F.size("shingles").cast("long")).where(enough))
+                   .withColumn("shared", F.size("shingles").cast("long")).join(sizes, "set_id")
+                   .where(F.col("shared") * 100 >= F.col("n") * percent))
 
     keys = written(sets.select("set_id", "n", "shared", "shingles").mapInArrow(*_signatures(_frequent(sets), percent))
                    .select("set_id", "n", "shared", F.explode("signatures").alias("signature")))
