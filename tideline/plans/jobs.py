@@ -16,7 +16,9 @@ from tideline.operators import correlation, ensemble, features, fill, forecasts,
 from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
 from tideline.operators.hourly import hourly_panel as panel_of
 from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
+from tideline.session import job_folder
 from tideline.sources import exports
+from tideline.sources.commit import write_committed
 from tideline.sources.tables import read_table
 
 NEW_DATA_CUTOFF = "2025-01-01 00:00:00"
@@ -249,7 +251,9 @@ def node_features(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sources
 
 def parse_wide_exports(spark: SparkSession, root: str) -> DataFrame:
-    return exports.parse_wide_exports(read_table(spark, root, "export_cells"))
+    """Write the long readings of the export sheets once and return them."""
+    readings = exports.parse_wide_exports(read_table(spark, root, "export_cells"))
+    return spark.read.parquet(write_committed(readings, f"{job_folder(spark, 'parse_wide_exports', root)}/readings"))
 
 
 # ---------------------------------------------------------------- forecasts

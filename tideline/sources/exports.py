@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Time layouts accepted in the first column of an export line:
 # 'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DDTHH:MM' and 'YYYY-MM-DD HH:MM'.
-TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:( )(\d{1,2}):(\d{1,2}):(\d{1,2})|(T)(\d{1,2}):(\d{1,2})|( )(\d{1,2}):(\d{1,2}))$"
+TIME_PATTERN = r"^(\d{4})-(\d\d)-(\d\d)(?: |T(?=.{5}$))(\d\d):(\d\d)(?::([0-5]\d))?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Cell texts that mean "no value", compared case-insensitively after trimming.
 MISSING_MARKERS = ("", "nan", "--", "n/a")
@@ -24,25 +25,16 @@ def parse_export_time(text: Column) -> Column:
     layouts, else null. Parts are read by pattern and assembled directly,
     so the session time zone never shifts a wall-clock time."""
     t = F.trim(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_PATTERN, i)
-
-    def num(*groups: int) -> Column:
-        return F.coalesce(*[F.when(part(g) != "", part(g).cast("int")) for g in groups])
-
-    ok = t.rlike(TIME_PATTERN)
-    seconds = F.coalesce(F.when(part(4) != "", part(7).cast("int")), F.lit(0))
-    return F.when(ok, F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        num(5, 9, 12), num(6, 10, 13), seconds.cast("decimal(8,6)")))
+    parts = [F.regexp_extract(t, TIME_PATTERN, i) for i in range(1, 7)]
+    seconds = F.when(parts[5] == "", F.lit("0")).otherwise(parts[5])
+    return F.when(t.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(
+        *[p.try_cast("int") for p in parts[:5]], seconds.try_cast("decimal(8,6)")))
 
 
 def parse_cell(text: Column) -> Column:
     """A decimal number, or null for a missing marker or unreadable text."""
     t = F.trim(text)
-    return F.when(F.lower(t).isin(*MISSING_MARKERS), F.lit(None).cast("double")) \
-            .otherwise(t.try_cast("double"))
+    return F.when(~F.lower(t).isin(*MISSING_MARKERS) & t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_wide_exports(cells: DataFrame) -> DataFrame:
