@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.cleaning import VARIABLES
 from tideline.operators.hourly import network_hour_bounds
+from tideline.session import checkpoint_root
 
 ROLES = ("north", "bay", "gulf")
 
@@ -128,13 +129,16 @@ def neighbor_attention(nodes: DataFrame, edges: DataFrame, hops: int = 3,
     softmax over ``(hour, dst)`` and a weighted sum of the vectors. Scores
     are fixed (not learned). Work per hop is one join of the node table
     with the edge list plus one aggregate per ``(dst, hour)``; the group
-    size is the node's degree + 1.
+    size is the node's degree + 1. Each hop starts from the checkpointed
+    vectors of the one before, so the plan doesn't grow with the hops.
     """
+    checkpoint_root(nodes.sparkSession)
     scale = 1.0 if temperature is None else temperature
-    cur = nodes.select("station", "hour", "x")
+    cur = nodes.select("station", "hour", "x").checkpoint()
     self_loops = cur.select(F.col("station").alias("src"), F.col("station").alias("dst")).distinct()
     all_edges = edges.select("src", "dst").unionByName(self_loops).distinct()
-    for _ in range(hops):
+    for hop in range(hops):
+        cur = cur.checkpoint() if hop else cur
         src = cur.select(F.col("station").alias("src"), "hour", F.col("x").alias("xs"))
         dst = cur.select(F.col("station").alias("dst"), "hour", F.col("x").alias("xd"))
         pairs = all_edges.join(src, "src").join(dst, ["dst", "hour"])

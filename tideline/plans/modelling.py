@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tideline.operators import ensemble, forecasts, models, scoring, spatial
 from tideline.operators.cleaning import latest_readings
 from tideline.operators.hourly import station_grid
-from tideline.operators.modelling import build_feature_table
+from tideline.operators.modelling import build_feature_table, fill_chain
 from tideline.session import job_folder
 from tideline.sources import exports
 from tideline.sources.commit import committed_path, write_committed
@@ -67,6 +67,12 @@ def readings_feature_table(spark: SparkSession, root: str) -> tuple[DataFrame, d
     return table, lists, folder
 
 
+def graph_nodes(spark: SparkSession, root: str, table: DataFrame, folder: str) -> DataFrame:
+    """Node vectors of all gauges, scaled on the training period of the feature ``table``; written once."""
+    grid = fill_chain(station_grid(latest_readings(read_table(spark, root, "readings"))))
+    return spark.read.parquet(write_committed(models.scaled_nodes(grid, models.span_cutoff(table)), f"{folder}/nodes"))
+
+
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """The modelling table: station, hour, split, level, labels and the
     features kept for the 1-hour horizon."""
@@ -115,9 +121,9 @@ def fit_sequence_forecaster(spark: SparkSession, root: str, length: int = 24) ->
 
 
 def fit_graph_forecaster(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
-    table, _, _ = readings_feature_table(spark, root)
+    table, _, folder = readings_feature_table(spark, root)
     edges = spatial.station_graph(read_table(spark, root, "station_links"))
-    return models.fit_graph_forecaster(table, models.scaled_nodes(table), edges, hops)
+    return models.fit_graph_forecaster(table, graph_nodes(spark, root, table, folder), edges, hops)
 
 
 def score_sequence_batches(spark: SparkSession, root: str, length: int = 24) -> DataFrame:
@@ -143,9 +149,9 @@ def score_sequence_batches(spark: SparkSession, root: str, length: int = 24) ->
 
 def neighbor_attention(spark: SparkSession, root: str, hops: int = 3) -> DataFrame:
     """Scaled node vectors of every gauge mixed over ``hops`` of the graph."""
-    table, _, _ = readings_feature_table(spark, root)
+    table, _, folder = readings_feature_table(spark, root)
     edges = spatial.station_graph(read_table(spark, root, "station_links"))
-    return spatial.neighbor_attention(models.scaled_nodes(table), edges, hops)
+    return spatial.neighbor_attention(graph_nodes(spark, root, table, folder), edges, hops)
 
 
 # ---------------------------------------------------------------- saved models
@@ -228,7 +234,7 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
         models.validation_forecasts(table, _fit_family(table, lists, "boosted_trees"), "boosted_trees"),
         models.validation_forecasts(table, _fit_family(table, lists, "random_forest"), "random_forest"),
         models.fit_sequence_forecaster(table, 24)[1],
-        models.fit_graph_forecaster(table, models.scaled_nodes(table), edges, 2),
+        models.fit_graph_forecaster(table, graph_nodes(spark, root, table, folder), edges, 2),
         models.persistence_rows(table),
     ]
     fc = members[0]
