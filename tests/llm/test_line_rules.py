@@ -44,5 +44,14 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert clean[3] == own(3) + "\n" and clean[101] == f"{own(101)}\n{menu}"
 
 
+def test_boilerplate_of_a_large_host_may_stand_in_few_of_its_texts(spark):
+    own = lambda i: " ".join(f"word{i}x{j}" for j in range(12))
+    notice, seldom = "All rights reserved by the owners of this site", "Seen in twenty texts only"
+    rows = [(i, "a", own(i) + (f"\n{notice}" if i % 10 == 0 else f"\n{seldom}" if i % 15 == 1 else ""), 1) for i in range(300)]
+    rows.append((300, "a", f"{notice}\nand three more words", 1))
+    clean = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert clean == {i: own(i) + ("\n" if i % 10 == 0 else f"\n{seldom}" if i % 15 == 1 else "") for i in range(300)}
+
+
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], SCHEMA)).count() == 0

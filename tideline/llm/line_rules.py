@@ -1,9 +1,10 @@
 """Quality rules for documents, with boilerplate lines found across a host.
 
-Headers, menus and licence notes stand on a large share of a host's pages. Each
-line is hashed in a normal form, the distinct texts of a host that have it are
-counted, and lines above both limits are removed. A document that loses most of
-its words that way is rejected, as is one that fails the rules on its own text.
+Headers, menus and licence notes stand on many of a host's pages. Each line is
+hashed in a normal form, the distinct texts of a host that have it are counted,
+and lines above the limit are removed, however large the host is. A document that
+loses most of its words that way is rejected, as is one that fails the rules on
+its own text.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from tideline.llm.tables import written
 from tideline.llm.text import (WHITE_SPACE, SpanHasher, Texts, byte_table, mix, sequence_hashes, text_blocks,
                                texts_of)
 
-#: A line is boilerplate if more than so many texts of the host have it, and more than this share of them.
+#: A line is boilerplate if more than so many distinct texts of the host have it.
 MOST_TEXTS = 20
-MOST_SHARE = 0.2
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 LEAST_WORDS = 10
@@ -98,10 +98,8 @@ def judged(docs: DataFrame) -> DataFrame:
                                "n_dup_lines long, n_repeat_words long, lines array<struct<line: long, words: long>>"))
     # Copies of a text count once, or every copied document would look like boilerplate.
     texts = measured.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
-    hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
     frequent = (texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-                .groupBy("host", "line").count().where(F.col("count") > MOST_TEXTS)
-                .join(hosts, "host").where(F.col("count") > F.col("texts") * MOST_SHARE).select("host", "line"))
+                .groupBy("host", "line").count().where(F.col("count") > MOST_TEXTS).select("host", "line"))
     removed = (texts.select("host", "text_key", F.inline("lines")).join(frequent, ["host", "line"])
                .groupBy("text_key").agg(F.collect_set("line").alias("removed_lines"), F.sum("words").alias("lost")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > F.col("n_words") * MOST_REPEATED)
