@@ -8,7 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tideline.llm.packing import best_fit_runs, pack
+from tideline.llm.packing import best_fit_runs, pack, text_encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -45,6 +45,13 @@ def test_round_trip_and_layout(spark):
     assert len(sequences) <= -(-total // 32) * 1.15 + 1
 
 
+def test_long_white_space_has_the_ids_of_the_vocabulary_file():
+    encode, reader = text_encoder(PATH), Tokenizer.from_file(PATH)
+    reader.encode_special_tokens = True
+    for text in ("a" + " " * 1_100_000 + "b <|endoftext|>", "\u3000 " * 600_000, "\n" * 999 + "x", "\n" * 1000 + "x"):
+        assert encode(text) == reader.encode(text, add_special_tokens=False).ids
+
+
 def test_runs_are_best_fit():
     # 6 leaves a gap of 4; 4 fills it; the 3s share a new sequence.
     assert best_fit_runs({6: 1, 4: 1, 3: 3}, 10).tolist() == [[0, 0, 0], [1, 0, 6], [2, 1, 0], [3, 1, 3], [4, 1, 6]]

@@ -14,14 +14,16 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tideline.llm.tables import written
 
@@ -29,6 +31,8 @@ CAPACITY = 2048
 END = 0
 #: The split pattern of the byte-level vocabularies that this module reads.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Runs of white space from this length on are slow for the fast encoder; a million characters overflow its stack.
+LONG_SPACE = 1000
 
 
 @functools.lru_cache(maxsize=2)
@@ -49,14 +53,32 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to the ids that the ``tokenizers`` file at ``path`` gives it.
+
+    Special tokens are read as ordinary text. The file's own encoder takes the
+    texts that the faster one can't, those with a very long run of white space.
+    """
+    fast, exact = byte_level_encoding(path), Tokenizer.from_file(path)
+    exact.encode_special_tokens = True
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and long_space.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+    return encode
+
+
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]):
-        encoding = byte_level_encoding(path)
+        encode = text_encoder(path)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some, found = batch.slice(first, 500), []
                 for doc, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END], "<u4")
+                    ids = np.array([*encode(text or ""), END], "<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     found += [(doc, piece, i, j - i, ids[i:j].tobytes())
                               for piece, (i, j) in enumerate(zip(cuts[:-1], cuts[1:]))]
