@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tideline.llm import repeated_passages
 from tideline.llm.repeated_passages import without_repeats
 from tideline.llm.suffix_sort import SuffixSorter
 
@@ -52,8 +53,9 @@ def made_up_texts(seed):
     return texts + texts[-2:]
 
 
-def test_removal_matches_brute_force(spark):
-    for seed, parts in ((0, 1), (1, 4), (2, 7)):
+def test_removal_matches_brute_force(spark, monkeypatch):
+    for seed, parts, crowd in ((0, 1, 4000), (1, 4, 4000), (2, 7, 4000), (0, 1, 1), (1, 4, 2), (2, 7, 3)):
+        monkeypatch.setattr(repeated_passages, "CROWD", crowd)
         texts = made_up_texts(seed)
         rows = [(i, t, "k") for i, t in enumerate(texts)] + [(0, None, None), (None, "y" * 41, "k")]
         docs = spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(parts)
@@ -62,6 +64,16 @@ def test_removal_matches_brute_force(spark):
         assert [(bytes(r.cut.kept), r.cut.n_removed, r.cut.n_spans) for r in got] == want
 
 
+def test_a_passage_of_many_texts_is_dealt_to_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 50)
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = some(120)
+    texts = spark.createDataFrame([(i, some(60) + passage + some(60)) for i in range(1000)], "key long, text string")
+    segments, _ = repeated_passages.dealt_segments(texts.repartition(4), 40)
+    assert max(r["count"] for r in segments.groupBy("part").count().collect()) < 300
+
+
 def test_whole_characters_leave_valid_text(spark):
     docs = spark.createDataFrame([(1, "aé" * 40), (2, "é" * 50 + "z")], "doc_id long, text string")
     for row in without_repeats(docs, 41, whole_characters=True).collect():

@@ -10,6 +10,11 @@ segment of text, and segments that occur twice as a whole are settled by their
 hashes alone. What is left are segments that agree with others in part, at the
 edges of repeated passages. Their texts are sent to the bucket of their anchor
 and their windows sorted as suffixes (:mod:`tideline.llm.suffix_sort`).
+
+At the edge of a passage that very many texts share, every text has another
+segment with the same anchor. Such a crowd is taken apart into windows: each
+task settles what its own segments have twice, and sends one of each window that
+others have too to a bucket of that window.
 """
 
 from __future__ import annotations
@@ -24,10 +29,12 @@ from pyspark.sql import functions as F
 
 from tideline.llm.suffix_sort import SuffixSorter
 from tideline.llm.tables import KeyFilter, written
-from tideline.llm.text import SpanHasher, Texts, least_in_windows, mix, text_blocks, texts_of
+from tideline.llm.text import SpanHasher, Texts, distinct, least_in_windows, mix, text_blocks, texts_of
 
 LENGTH = 200
 ANCHOR_BYTES = 24
+#: An anchor with more different segments is a crowd. Sorting the windows of so many takes some 100 MB.
+CROWD = 4000
 
 
 class Segments(NamedTuple):
@@ -98,11 +105,11 @@ _KINDS = {"anchors": np.uint64, "contents": np.uint64, "keys": np.int64, "starts
           "counts": np.int32, "marks": np.int32}
 
 
-def _settle(length: int):
-    """From one part: spans of segments that repeat as a whole, and anchors with others."""
+def _settle(length: int, crowd: int):
+    """From one part: spans of segments that repeat as a whole, and anchors with others, crowds marked."""
     def run(part: pa.Table) -> pa.Table:
         x = {n: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in part[n]]) for n, kind in _KINDS.items()}
-        spans, undecided = np.ones(len(x["keys"]), bool), np.zeros(0, np.uint64)
+        spans, undecided, crowded = np.ones(len(x["keys"]), bool), np.zeros(0, np.uint64), np.zeros(0, bool)
         if part["part"][0].as_py() >= 0 and len(spans):
             order = np.lexsort((x["contents"], x["anchors"]))
             x = {n: v[order] for n, v in x.items()}
@@ -114,23 +121,28 @@ def _settle(length: int):
             # Marked ones are in the settled part of their block with all their places.
             spans = np.repeat(twice, copies) & (x["marks"] == 0)
             group = np.flatnonzero(new_anchor[first])
-            several = np.diff(np.append(group, len(first))) > 1
-            undecided = x["anchors"][first[group[several & ~np.logical_and.reduceat(twice, group)]]]
+            size = np.diff(np.append(group, len(first)))
+            some = (size > 1) & ~np.logical_and.reduceat(twice, group)
+            undecided, crowded = x["anchors"][first[group[some]]], size[some] > crowd
         n, m = int(spans.sum()), len(undecided)
         fill = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(m, kind)])
         start = x["starts"][spans]
         return pa.table({"key": fill(x["keys"][spans], pa.int64()), "start": fill(start, pa.int64()),
                          "stop": fill(start + x["counts"][spans] + length - 1, pa.int64()),
-                         "anchor": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(undecided.view(np.int64))])})
-    return run, "key long, start long, stop long, anchor long"
+                         "anchor": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(undecided.view(np.int64))]),
+                         "crowded": pa.concat_arrays([pa.nulls(n, pa.bool_()), pa.array(crowded)])})
+    return run, "key long, start long, stop long, anchor long, crowded boolean"
+
+
+_SEGMENT = "anchor long, content long, key long, start long, shift long, text binary"
 
 
-def _segment_texts(wanted: KeyFilter, length: int):
-    """The segments of the wanted anchors with their texts, equal ones of a block once."""
+def _segment_texts(wanted: KeyFilter, crowds: KeyFilter, crowded: bool, length: int):
+    """The segments of the wanted anchors, crowds or others, with their texts, equal ones of a block once."""
     def run(batches):
         for rows, texts in text_blocks(batches):
             found = segments_of(texts, length)
-            some = np.flatnonzero(wanted.passes(found.anchor))
+            some = np.flatnonzero(wanted.passes(found.anchor) & (crowds.passes(found.anchor) == crowded))
             some = some[np.argsort(found.content[some])]
             some = some[np.diff(found.content[some], prepend=np.uint64(0)) != 0]
             start = found.start[some]
@@ -139,7 +151,14 @@ def _segment_texts(wanted: KeyFilter, length: int):
                                    "key": rows["key"].to_numpy()[found.row[some]],
                                    "start": start - texts.offsets[found.row[some]], "shift": found.shift[some],
                                    "text": pa.array(pieces, pa.binary())})
-    return run, "anchor long, content long, key long, start long, shift long, text binary"
+    return run, _SEGMENT
+
+
+def _windows_of(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's segment and its place in it."""
+    counts = np.diff(texts.offsets) - length + 1
+    segment = np.repeat(np.arange(len(counts)), counts)
+    return segment, np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def _sorted_windows(length: int):
@@ -147,9 +166,7 @@ def _sorted_windows(length: int):
     def run(part: pa.Table) -> pa.Table:
         part = part.combine_chunks()
         texts = texts_of_binary(part["text"])
-        counts = np.diff(texts.offsets) - length + 1
-        segment = np.repeat(np.arange(len(counts)), counts)
-        window = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+        segment, window = _windows_of(texts, length)
         anchor = np.unique(part["anchor"].to_numpy(), return_inverse=True)[1]
         suffixes, starts = SuffixSorter(texts.data, length), texts.offsets[segment] + window
         # Equal windows also have the anchor at the same place and the same first half.
@@ -169,25 +186,97 @@ def _sorted_windows(length: int):
     return run, "key long, start long, stop long"
 
 
-def texts_of_binary(column: pa.ChunkedArray) -> Texts:
+def _hashed_windows(batches, length: int, size: int):
+    """``size`` segments at a time, with each window's segment, place and hash."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, size):
+            rows = batch.slice(i, size)
+            texts = texts_of_binary(rows["text"])
+            segment, window = _windows_of(texts, length)
+            starts = texts.offsets[segment] + window
+            place = (rows["shift"].to_numpy()[segment] - window).astype(np.uint64)
+            anchor = rows["anchor"].to_numpy().view(np.uint64)[segment]
+            yield rows, texts, segment, window, mix(SpanHasher(texts.data)(starts, starts + length) + mix(anchor + place))
+
+
+def _window_hashes(parts: int, length: int, size: int):
+    """Hashes of the windows by part, those that the rows at hand have several times twice."""
+    def run(batches):
+        for *_, hashes in _hashed_windows(batches, length, size):
+            hashes = np.sort(hashes)
+            hashes = hashes[np.append([True, True], hashes[2:] != hashes[:-2])[:len(hashes)]]
+            part = (hashes % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            yield pa.record_batch({"part": pa.array(range(parts), pa.int32()), "windows": pa.array(
+                [hashes[order[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
+    return run, "part int, windows binary"
+
+
+def _found_twice(part: pa.Table) -> pa.Table:
+    windows = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in part["windows"]]))
+    return pa.table({"window": distinct(windows[1:][windows[1:] == windows[:-1]]).view(np.int64)})
+
+
+def _taken_apart(again: KeyFilter, length: int, size: int):
+    """From segments of crowds: spans of windows that the rows at hand have twice, without
+    a text, and one of each window that other rows may have, as a segment of its own."""
+    sort, _ = _sorted_windows(length)
+
+    def run(batches):
+        for rows, texts, segment, window, hashes in _hashed_windows(batches, length, size):
+            spans = sort(pa.Table.from_batches([rows])).combine_chunks()
+            none = pa.nulls(spans.num_rows, pa.int64())
+            yield from pa.table({"anchor": none, "content": none, "key": spans["key"], "start": spans["start"], "shift": none,
+                                 "text": pa.nulls(spans.num_rows, pa.binary()), "stop": spans["stop"]}).to_batches()
+            some = np.flatnonzero(again.passes(hashes))
+            some = some[np.unique(hashes[some], return_index=True)[1]]
+            at, place = segment[some], window[some]
+            start = texts.offsets[at] + place
+            column = lambda name: rows[name].to_numpy()[at]
+            yield pa.record_batch({
+                "anchor": column("anchor"), "content": hashes[some].view(np.int64), "key": column("key"),
+                "start": column("start") + place, "shift": column("shift") - place,
+                "text": pa.array([texts.data[i:i + length].tobytes() for i in start], pa.binary()),
+                "stop": column("start") + place + length})
+    return run, f"{_SEGMENT}, stop long"
+
+
+def texts_of_binary(column: pa.Array | pa.ChunkedArray) -> Texts:
     values = [v.as_buffer() for v in column]
     offsets = np.concatenate(([0], np.cumsum([v.size for v in values]))).astype(np.int64)
     return Texts(np.frombuffer(b"".join(values), np.uint8), offsets)
 
 
+def dealt_segments(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Segments whose windows are still to be sorted, by ``part``; and the spans found before."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = written(texts.mapInArrow(*_packed(parts, length)).groupBy("part").applyInArrow(*_settle(length, CROWD)))
+    spans = settled.where("key is not null").select("key", "start", "stop")
+    undecided = KeyFilter(settled.where("anchor is not null").select("anchor"))
+    crowds = KeyFilter(settled.where("crowded").select("anchor"))
+    chosen = lambda crowded: (texts.mapInArrow(*_segment_texts(undecided, crowds, crowded, length))
+                              .dropDuplicates(["anchor", "content"]))
+    part = lambda key: F.pmod(key, F.lit(parts * 4)).alias("part")
+    segments = chosen(False).select("*", part("anchor"))
+    if crowds.words.any():
+        crowded = written(chosen(True))
+        again = KeyFilter(crowded.mapInArrow(*_window_hashes(parts, length, CROWD)).groupBy("part")
+                          .applyInArrow(_found_twice, "window long"))
+        apart = written(crowded.mapInArrow(*_taken_apart(again, length, CROWD)))
+        spans = spans.union(apart.where("text is null").select("key", "start", "stop"))
+        segments = segments.union(apart.where("text is not null").drop("stop").select("*", part("content")))
+    return segments, spans
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans of texts made of strings of ``length`` bytes that occur again.
 
     ``texts`` has ``key``, an integer that tells different rows apart, and
     ``text``. Returns ``key``, ``start`` and ``stop``; spans may overlap.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    settled = written(texts.mapInArrow(*_packed(parts, length)).groupBy("part").applyInArrow(*_settle(length)))
-    undecided = KeyFilter(settled.where("anchor is not null").select("anchor"))
-    segments = (texts.mapInArrow(*_segment_texts(undecided, length)).dropDuplicates(["anchor", "content"])
-                .withColumn("part", F.pmod("anchor", F.lit(parts * 4))))
-    edges = segments.groupBy("part").applyInArrow(*_sorted_windows(length))
-    return settled.where("key is not null").select("key", "start", "stop").union(edges)
+    segments, spans = dealt_segments(texts, length)
+    return spans.union(segments.groupBy("part").applyInArrow(*_sorted_windows(length)))
 
 
 def _cut(length: int, whole_characters: bool):
