@@ -6,8 +6,10 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tideline.llm import katz
@@ -81,6 +83,20 @@ def test_scores_match_the_plain_model(spark, rows):
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
 
 
+def test_followers_of_a_frequent_word_are_dealt_to_many_parts(monkeypatch):
+    monkeypatch.setattr(katz.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = pa.array([" ".join(f"the w{i}" for i in range(3000))])
+    rows = pa.record_batch({"doc_id": pa.array([1]), "held_out": pa.array([False]), "text": texts})
+    block = next(katz._blocks([rows])).to_pylist()[0]
+    words = katz._unpacked_sorted(block["words"])
+    known = np.bincount(katz._unpacked(block["tokens"], np.int32), minlength=len(words))
+    block["word_totals"] = [{"part": 0, "totals": katz._packed(known)}]
+    run, _ = katz._pair_counts(10, 600)
+    sent = next(run([pa.RecordBatch.from_pylist([block])])).to_pylist()
+    sizes = np.bincount([r["part"] for r in sent], [len(r["followers"]) // 5 for r in sent])
+    assert sizes.sum() == 6001 and sizes.max() < 1800
+
+
 def test_probabilities_add_up_to_one(rows):
     model = PlainModel([tokens(t) for _, t, _ in rows])
     for before in ["w1", "w2", END, "never seen"]:

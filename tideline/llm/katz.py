@@ -4,7 +4,8 @@ Texts become blocks of word numbers with the block's distinct words. The counts
 are kept in tables partitioned by word hash: each block sends its distinct words,
 and later its distinct word pairs, to the partitions, which add up all blocks'
 counts and answer with the totals in the same order. So a word or pair travels
-once a block however often it occurs, and no task holds the whole model.
+once a block however often it occurs, and no task holds the whole model. The pairs
+of a very frequent word are split further, by ranges of their followers' hashes.
 
 A token's probability is that of its pair, discounted by Good and Turing's
 estimate, or else its own times the backoff weight of the word before it.
@@ -206,30 +207,50 @@ def _block_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _totals(pieces: list[dict], name: str, kind) -> np.ndarray:
     """A block's answers from all parts, in their order."""
-    return np.concatenate([_unpacked(p[name], kind) for p in sorted(pieces, key=lambda p: p["part"])])
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(p[name], kind) for p in sorted(pieces, key=lambda p: p["part"]))])
 
 
-def _pair_counts(parts: int):
+def _slices(times: np.ndarray, most: int) -> np.ndarray:
+    """Into how many ranges of followers the pairs of words that occur so often are split."""
+    return 1 + times // most
+
+
+def _pair_counts(parts: int, most: int):
+    """Each block's distinct pairs by part: one row a part, and one for each range of a split history."""
     def run(batches):
         for row in _rows(batches):
             words, (pairs, at, _) = _unpacked_sorted(row["words"]), _block_pairs(row)
             counts = np.bincount(at[_trained(row)], minlength=len(pairs)).astype(np.int64)
             known = _totals(row["word_totals"], "totals", np.int64)
-            history, follower = np.divmod(pairs, len(words))
+            history, follower = (x.astype(np.int32) for x in np.divmod(pairs, len(words)))
+            del pairs, at
             # A follower is told by some bytes of its hash, enough among those of one history.
             codes = words[follower].view(np.uint8).reshape(-1, 8)[:, 8 - _FOLLOWER_BYTES:]
             starts = np.flatnonzero(np.append(True, np.diff(history) != 0))
             number = np.diff(np.append(starts, len(history)))
             histories = words[history[starts]]
-            cuts = _cuts(histories, parts)
-            edges = np.append(starts, len(history))[cuts]
-            cut = lambda x, where: [x[i:j] for i, j in zip(where[:-1], where[1:])]
+            slices = _slices(known[history[starts]], most)
+            split = slices > 1
+            rest = np.flatnonzero(~split)
+            cuts = _cuts(histories[rest], parts)
+            edges = np.append(0, np.cumsum(number[rest]))[cuts]
+            places = np.flatnonzero(np.repeat(~split, number)).astype(np.int32)
+            pieces = [(part, -1, rest[i:j], number[rest[i:j]], places[a:b]) for part, (i, j, a, b)
+                      in enumerate(zip(cuts[:-1], cuts[1:], edges[:-1], edges[1:]))]
+            for at in np.flatnonzero(split):
+                first, n = starts[at], int(slices[at])
+                ranges = first + _cuts(words[follower[first:first + number[at]]], n)
+                home = int(histories[at] % np.uint64(parts))
+                # A range without followers in this block is asked too, for its share of the history's numbers.
+                pieces += [((home + k) % parts, int(at) << 24 | k, np.array([at]), np.array([j - i]), np.arange(i, j))
+                           for k, (i, j) in enumerate(zip(ranges[:-1], ranges[1:]))]
+            part, place, of, numbers, pairs_of = zip(*pieces)
             yield pa.record_batch({
-                "part": pa.array(range(parts), pa.int32()), "block": pa.array([row["block"]] * parts),
-                "histories": [_packed_sorted(x) for x in cut(histories, cuts)], "numbers": [_packed(x) for x in cut(number, cuts)],
-                "followers": [x.tobytes() for x in cut(codes, edges)], "counts": [_packed(x) for x in cut(counts, edges)],
-                "known": [_packed(x) for x in cut(known[follower], edges)]})
-    return run, ("part int, block long, histories binary, numbers binary, followers binary, counts binary, known binary")
+                "part": pa.array(part, pa.int32()), "block": pa.array([row["block"]] * len(part)), "place": pa.array(place, pa.int64()),
+                "histories": [_packed_sorted(histories[x]) for x in of], "numbers": [_packed(x) for x in numbers],
+                "followers": [codes[x].tobytes() for x in pairs_of], "counts": [_packed(counts[x]) for x in pairs_of],
+                "known": [_packed(known[follower[x]]) for x in pairs_of]})
+    return run, ("part int, block long, place long, histories binary, numbers binary, followers binary, counts binary, known binary")
 
 
 def _pair_totals(model: Words):
@@ -240,40 +261,61 @@ def _pair_totals(model: Words):
         numbers, counts = read("numbers", np.int64), read("counts", np.int64)
         pair_ends, history_ends = (np.cumsum([len(x) for x in y])[:-1] for y in (counts, histories))
         distinct, place = np.unique(np.concatenate(histories), return_inverse=True)
-        history = np.repeat(place, np.concatenate(numbers))
+        history = np.repeat(place.astype(np.int32), np.concatenate(numbers))
         codes = np.zeros((len(history), 8), np.uint8)
         codes[:, :_FOLLOWER_BYTES] = np.frombuffer(b"".join(part["followers"].to_pylist()), np.uint8).reshape(-1, _FOLLOWER_BYTES)
-        total, once = _added(mix(codes.view(np.uint64).ravel() + mix(distinct[history])), np.concatenate(counts))
+        keys = mix(codes.view(np.uint64).ravel() + mix(distinct[history]))
+        del codes
+        counts = np.concatenate(counts)
+        total, once = _added(keys, counts)
+        del keys, counts
         seen = once[total[once] > 0]
         own = model.probability(np.concatenate(read("known", np.int64))[seen])
         size = len(distinct)
         few = np.stack([np.bincount(history[seen[total[seen] == r]], minlength=size) for r in range(1, DISCOUNTED + 1)])
         own = np.bincount(history[seen], own, size)
         back = lambda x, kind: [_packed(y) for y in np.split(x[..., place].astype(kind), history_ends, axis=-1)]
-        return pa.table({"block": part["block"], "part": part["part"],
+        return pa.table({"block": part["block"], "part": part["part"], "place": part["place"],
                          "totals": [_packed(x) for x in np.split(total, pair_ends)],
                          **{f"few_{r}": back(few[r - 1], np.int32) for r in range(1, DISCOUNTED + 1)}, "own": back(own, np.float32),
                          "stats": pa.array([_numbers(total[once])] + [None] * (len(histories) - 1), pa.list_(pa.int64()))})
     few = ", ".join(f"few_{r} binary" for r in range(1, DISCOUNTED + 1))
-    return run, f"block long, part int, totals binary, {few}, own binary, stats array<long>"
+    return run, f"block long, part int, place long, totals binary, {few}, own binary, stats array<long>"
 
 
-def _scores(model: Words, numbers: np.ndarray):
+def _scores(model: Words, numbers: np.ndarray, most: int):
     by = discounts(numbers)
 
     def run(batches):
         for row in _rows(batches):
             pairs, at, tokens = _block_pairs(row)
             known = _totals(row["word_totals"], "totals", np.int64)
-            total = _totals(row["pair_totals"], "totals", np.int64)
-            history, follower = np.divmod(pairs, row["n_words"])
+            history, follower = (x.astype(np.int32) for x in np.divmod(pairs, row["n_words"]))
             starts = np.append(True, np.diff(history) != 0)
             place, times = np.cumsum(starts) - 1, known[history[starts]].astype(float)
-            left = sum(_totals(row["pair_totals"], f"few_{r}", np.int32) * r * (1 - by[r]) for r in range(1, DISCOUNTED + 1))
+            split = _slices(known[history[starts]], most) > 1
+            whole = [p for p in row["pair_totals"] if p["place"] < 0]
+            ranges = sorted((p for p in row["pair_totals"] if p["place"] >= 0), key=lambda p: p["place"])
+            total = _totals(whole, "totals", np.int64)
+            if ranges:
+                among, found = split[place], total
+                total = np.empty(len(pairs), np.int64)
+                total[~among] = found
+                total[among] = np.concatenate([_unpacked(p["totals"], np.int64) for p in ranges])
+                del among, found
+
+            def added(name, kind):
+                """A number of each history, over all ranges of its followers."""
+                found = np.zeros(len(times))
+                found[~split] = _totals(whole, name, kind)
+                for p in ranges:
+                    found[p["place"] >> 24] += _unpacked(p[name], kind)[0]
+                return found
+            left = sum(added(f"few_{r}", np.int32) * r * (1 - by[r]) for r in range(1, DISCOUNTED + 1))
             # If nothing was discounted, as if one more follower had been a new one.
-            whole = (left <= 0) & (times > 0)
-            times, left = times + whole, np.where(whole, 1, left)
-            own = np.maximum(1 - _totals(row["pair_totals"], "own", np.float32).astype(float), model.unknown)
+            full = (left <= 0) & (times > 0)
+            times, left = times + full, np.where(full, 1, left)
+            own = np.maximum(1 - added("own", np.float32), model.unknown)
             backoff = np.where(times > 0, left / np.maximum(times, 1) / own, 1.0)
             chance = np.where(total > 0, _discounted(total, by) / np.maximum(times, 1)[place],
                               backoff[place] * model.probability(known)[follower])
@@ -320,6 +362,8 @@ def scored(docs: DataFrame) -> DataFrame:
     stats = _sum_of(word_totals)
     model = Words.of(stats)
     counted = blocks.join(_by_block(word_totals, "word_totals"), "block")
-    pair_totals = written(counted.mapInArrow(*_pair_counts(parts)).groupBy("part").applyInArrow(*_pair_totals(model)))
-    return (counted.drop("words").join(_by_block(pair_totals, "pair_totals"), "block").mapInArrow(*_scores(model, _sum_of(pair_totals)[2:]))
+    most = max(model.tokens // parts, 1)  # a part's share of all pairs
+    pair_totals = written(counted.mapInArrow(*_pair_counts(parts, most)).groupBy("part").applyInArrow(*_pair_totals(model)))
+    return (counted.drop("words").join(_by_block(pair_totals, "pair_totals"), "block")
+            .mapInArrow(*_scores(model, _sum_of(pair_totals)[2:], most))
             .withColumn("train_tokens", F.lit(int(stats[0])).cast("long")))
