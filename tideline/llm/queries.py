@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import (decontamination, katz, language_id, line_rules, near_duplicates, packing,
-                          quality_classifier, repeated_passages, word_pieces)
+                          quality_classifier, repeated_passages, secret_scan, whitening, word_pieces)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a language model of the others."""
     return katz.scored(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = secret_scan.secret_spans(table(spark, folder, "documents"), vocabulary)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", *map(count, secret_scan.KINDS[:3]),
+                        F.sha2(listed(F.filter("spans", lambda s: s.kind != "guess")), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' leading components, uncorrelated and of unit variance."""
+    found = whitening.whitened(table(spark, folder, "embeddings"))
+    return (found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.get("explained", "at").alias("explained"), "identity_error"))
