@@ -97,3 +97,11 @@ def test_stream_restart_picks_up_new_files(spark, scratch_dir):
     want = duck(sql.load("stream_hourly_means"), folder)
     problems = compare(got.toPandas(), want, ["station", "variable", "hour"])
     assert not problems, "\n".join(problems)
+
+
+def test_days_are_merged_again_when_a_variable_becomes_known(spark, scratch_dir):
+    raw = spark.sql("""SELECT 1L AS reading_id, 'a' AS station, v AS variable, TIMESTAMP_NTZ'2025-01-01 00:00:00' AS ts, 1.0D AS value,
+                       TIMESTAMP_NTZ'2025-01-01 01:00:00' AS loaded_at, 'f' AS source_file FROM VALUES ('pwl'), ('sal') AS t(v)""")
+    known = lambda *names: spark.createDataFrame([(n,) for n in names], "variable string")
+    assert merge_late_readings(raw, known("pwl"), scratch_dir).count() == 1
+    assert merge_late_readings(raw, known("pwl", "sal"), scratch_dir).count() == 2

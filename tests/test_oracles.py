@@ -50,6 +50,7 @@ KEYS = {
     "ingest_readings": ["station", "variable", "ts"], "merge_late_readings": ["station", "variable", "ts"],
     "stream_hourly_means": ["station", "variable", "hour"], "quality_report": ["station"], "prune_correlated": ["station", "variable"],
     "sequence_windows": ["station", "hour"],
+    "levels_known_live": ["station", "issue_hour"], "live_accuracy": ["station", "horizon"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

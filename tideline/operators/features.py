@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.tide import lunar_cycle as lunar_cols
 from tideline.functions.tide import tidal_harmonics as tidal_cols
-from tideline.functions.time import calendar_parts, cyclical, ntz
+from tideline.functions.time import add_hours, calendar_parts, cyclical, hours_between, ntz
 from tideline.functions.wind import wind_components as wind_cols
 from tideline.functions.wind import wind_stress as stress_col
 from tideline.operators.cleaning import VARIABLES
@@ -107,11 +107,18 @@ def drop_warmup(grid: DataFrame, rows: int = 48) -> DataFrame:
                .where(F.col("_rn") > rows).drop("_rn")
 
 
-def split_of(cutoff: str = DEFAULT_SPLIT_CUTOFF, col: str = "hour") -> Column:
-    return F.when(F.col(col) < ntz(cutoff), F.lit("train")).otherwise(F.lit("validation"))
+def share_cutoff(extent: DataFrame, share: float = 0.75) -> Column:
+    """The hour before which ``share`` of the clock hours from the first to the last ``hour`` of ``extent`` lie."""
+    hours = F.floor((hours_between(F.min("hour"), F.max("hour")) + 1) * share)
+    return extent.agg(add_hours(F.min("hour"), hours).alias("cutoff")).scalar()
 
 
-def time_split(grid: DataFrame, cutoff: str = DEFAULT_SPLIT_CUTOFF) -> DataFrame:
+def split_of(cutoff: Column | str = DEFAULT_SPLIT_CUTOFF, col: str = "hour") -> Column:
+    cutoff = ntz(cutoff) if isinstance(cutoff, str) else cutoff
+    return F.when(F.col(col) < cutoff, F.lit("train")).otherwise(F.lit("validation"))
+
+
+def time_split(grid: DataFrame, cutoff: Column | str) -> DataFrame:
     return grid.select("station", "hour", split_of(cutoff).alias("split"), "pwl")
 
 
@@ -145,11 +152,10 @@ def split_metadata(grid: DataFrame, cutoff: str = DEFAULT_SPLIT_CUTOFF) -> DataF
                     F.max("hour").alias("last_hour"))
 
 
-def standardize_features(grid: DataFrame, variables: Sequence[str] = VARIABLES,
-                         cutoff: str = DEFAULT_SPLIT_CUTOFF) -> DataFrame:
+def standardize_features(grid: DataFrame, cutoff: Column | str, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Per station and variable: mean and population deviation on training
     hours (scale 1 for a constant series)."""
-    train = grid.where(F.col("hour") < ntz(cutoff))
+    train = grid.where(split_of(cutoff) == "train")
     long = train.select("station", F.inline(F.array(*[
         F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in variables])))
     stats = long.where(F.col("value").isNotNull()).groupBy("station", "variable").agg(

@@ -16,6 +16,7 @@ from tideline.functions.time import hours_between
 from tideline.operators.cleaning import WEATHER_VARIABLES
 from tideline.operators.hourly import network_hour_count
 from tideline.operators.lookup import lookup_side
+from tideline.session import checkpoint_root
 
 
 def series_missing(clean: DataFrame, hourly: DataFrame, extent: DataFrame | None = None) -> DataFrame:
@@ -113,12 +114,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     every row into one task.
 
     Rows are range-partitioned and sorted within partitions; a monotonically
-    increasing id then encodes (partition, position). Each partition's
+    increasing id then encodes (partition, position). They are checkpointed
+    with it, since another run could cut the partitions elsewhere. Each partition's
     offset is the running count of the partitions before it -- one row per
     partition, so that small table is broadcast back.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -16,6 +16,7 @@ marker was never written therefore all give the table a full rebuild gives.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import ntz
 from tideline.operators.cleaning import normalize_readings
 from tideline.operators.lookup import lookup_side
-from tideline.session import state_folder
+from tideline.session import code_fingerprint, state_folder
 from tideline.sources.commit import committed_path, list_committed, write_committed
 from tideline.sources.tables import read_table
 
@@ -46,12 +47,18 @@ def clean_batch(raw: DataFrame, known_variables: DataFrame) -> DataFrame:
     return norm.select(*KEY, "value", "reading_id", "loaded_at", F.col("loaded_at").alias("first_loaded_at"))
 
 
-def arrival_batches(raw: DataFrame) -> dict[dt.date, str]:
+def rules_digest(sensor_vars: DataFrame) -> str:
+    """Digest of what decides which rows a merged day keeps: the known variables and the library's code."""
+    known = sensor_vars.agg(F.sha2(F.to_json(F.array_sort(F.collect_set("variable"))), 256)).head()[0]
+    return hashlib.sha256(f"{known}{code_fingerprint()}".encode()).hexdigest()[:8]
+
+
+def arrival_batches(raw: DataFrame, rules: str) -> dict[dt.date, str]:
     """Each arrival day's part name, in day order (one small row per day)."""
     digest = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
     days = (raw.where("loaded_at is not null").groupBy(F.to_date("loaded_at").alias("day"))
             .agg(F.count("*").alias("rows"), F.hex(F.xxhash64(digest)).alias("digest")).orderBy("day").collect())
-    return {r["day"]: f"day={r['day'].isoformat()}-{r['rows']}-{r['digest']}" for r in days}
+    return {r["day"]: f"day={r['day'].isoformat()}-{r['rows']}-{r['digest']}-{rules}" for r in days}
 
 
 def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
@@ -65,7 +72,7 @@ def merge_late_readings(raw: DataFrame, sensor_vars: DataFrame, state_dir: str,
     spark = raw.sparkSession
     # The catalog's size is checked once, not once per batch.
     known = lookup_side(sensor_vars.select("variable"))
-    batches = arrival_batches(raw)
+    batches = arrival_batches(raw, rules_digest(sensor_vars))
     done = set(list_committed(spark, f"{state_dir}/days"))
     pending = [day for day, name in batches.items() if name not in done][:max_batches]
     for day in pending:

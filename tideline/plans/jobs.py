@@ -8,11 +8,11 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import ntz
-from tideline.operators import correlation, ensemble, features, fill, forecasts, quality, scoring, spatial
+from tideline.operators import correlation, ensemble, features, fill, forecasts, live, quality, scoring, spatial, tide_fit
 from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
 from tideline.operators.hourly import hourly_panel as panel_of
 from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
@@ -42,6 +42,11 @@ def grid(spark: SparkSession, root: str) -> DataFrame:
     return station_grid(clean_readings(spark, root))
 
 
+def training_end(spark: SparkSession, root: str) -> Column:
+    """The hour that splits the readings: three quarters of the network's clock hours lie before it."""
+    return features.share_cutoff(feed_extent(read_table(spark, root, "readings")))
+
+
 def clean_forecast_log(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.clean_forecasts(read_table(spark, root, "forecast_log"))
 
@@ -200,7 +205,7 @@ def drop_warmup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
-    return features.time_split(grid(spark, root))
+    return features.time_split(grid(spark, root), training_end(spark, root))
 
 
 def horizon_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +221,7 @@ def split_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.standardize_features(grid(spark, root))
+    return features.standardize_features(grid(spark, root), training_end(spark, root))
 
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -358,12 +363,27 @@ def stream_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     return hourly_means.stream_hourly_means_job(spark, root)
 
 
+# ---------------------------------------------------------------- levels
+
+def levels_known_live(spark: SparkSession, root: str) -> DataFrame:
+    return live.levels_known_live(read_table(spark, root, "readings"))
+
+
+def live_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_accuracy(read_table(spark, root, "readings"))
+
+
+def tide_and_surge(spark: SparkSession, root: str) -> DataFrame:
+    levels = panel_of(clean_readings(spark, root), ("pwl",)).where("pwl is not null")
+    return tide_fit.tide_and_surge(levels.withColumnRenamed("pwl", "level"))
+
+
 # ---------------------------------------------------------------- baseline
 
 def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the persistence forecast rebuilt from the readings, per
     gauge, split and horizon, with the forecast metrics."""
     pf = features.persistence_forecast(grid(spark, root))
-    rows = pf.select("station", features.split_of(col="ts").alias("split"), "horizon",
+    rows = pf.select("station", features.split_of(training_end(spark, root), "ts").alias("split"), "horizon",
                      F.lit("persistence").alias("model"), "ts", "actual", "prediction")
     return scoring.score_forecasts(rows)

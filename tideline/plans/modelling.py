@@ -68,8 +68,11 @@ def readings_feature_table(spark: SparkSession, root: str) -> tuple[DataFrame, d
 
 
 def graph_nodes(spark: SparkSession, root: str, table: DataFrame, folder: str) -> DataFrame:
-    """Node vectors of all gauges, scaled on the training period of the feature ``table``; written once."""
-    grid = fill_chain(station_grid(latest_readings(read_table(spark, root, "readings"))))
+    """Node vectors of all gauges, scaled on the training period of the feature ``table``; written once.
+
+    Gaps take earlier values only, so that no forecast sees what comes after it.
+    """
+    grid = fill_chain(station_grid(latest_readings(read_table(spark, root, "readings"))), causal=True)
     return spark.read.parquet(write_committed(models.scaled_nodes(grid, models.span_cutoff(table)), f"{folder}/nodes"))
 
 
