@@ -51,6 +51,7 @@ KEYS = {
     "stream_hourly_means": ["station", "variable", "hour"], "quality_report": ["station"], "prune_correlated": ["station", "variable"],
     "sequence_windows": ["station", "hour"],
     "levels_known_live": ["station", "issue_hour"], "live_accuracy": ["station", "horizon"],
+    "forecast_bands": ["horizon", "model"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import ntz
-from tideline.operators import correlation, ensemble, features, fill, forecasts, live, quality, scoring, spatial, tide_fit
+from tideline.operators import (correlation, ensemble, features, fill, forecasts, live, percentiles, quality, rolling, scoring,
+                                spatial, tide_fit)
 from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
 from tideline.operators.hourly import hourly_panel as panel_of
 from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
@@ -363,6 +364,14 @@ def stream_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     return hourly_means.stream_hourly_means_job(spark, root)
 
 
+def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
+    return percentiles.forecast_bands(clean_forecast_log(spark, root))
+
+
+def rolling_blends(spark: SparkSession, root: str) -> DataFrame:
+    return rolling.rolling_blends(clean_forecast_log(spark, root))
+
+
 # ---------------------------------------------------------------- levels
 
 def levels_known_live(spark: SparkSession, root: str) -> DataFrame:
