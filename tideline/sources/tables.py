@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sensor_vars": SENSOR_VARS_SCHEMA,
     "gauges": GAUGES_SCHEMA,
     "export_cells": EXPORT_CELLS_SCHEMA,
+    "later_cells": EXPORT_CELLS_SCHEMA,
     "station_links": STATION_LINKS_SCHEMA,
     "forecast_log": FORECAST_LOG_SCHEMA,
 }
