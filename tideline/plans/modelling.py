@@ -9,6 +9,7 @@ executor only costs the partitions of that table it held.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,10 +113,22 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_models(spark: SparkSession, root: str, trials: int = 3) -> DataFrame:
-    """Seeded random search for both tree families; one row per trial."""
-    table, lists, _ = readings_feature_table(spark, root)
-    feats = lists[1]
-    return models.tune(table, feats, "gbt", trials).unionByName(models.tune(table, feats, "forest", trials))
+    """Search settings for both tree families at every horizon; one row per trial.
+
+    Each horizon uses its own features. The best model is saved as
+    ``tuned_<family>_h<horizon>`` in the model store beside the feature table. A
+    ``stopped`` trial has the error of its first, short attempt.
+    """
+    table, lists, folder = readings_feature_table(spark, root)
+    rows = []
+    for family in ("gbt", "forest"):
+        for h, features in lists.items():
+            found, model = models.tune(table, features, family, h, trials)
+            if model:
+                save_model(spark, f"{folder}/model_store", f"tuned_{family}_h{h}", model, {"family": family, "horizon": h, "features": features})
+                best = min((t for t in found if not t.stopped), key=lambda t: t.error)
+                rows += [(family, h, i, json.dumps(t.settings, sort_keys=True), t.error, t.stopped, t is best) for i, t in enumerate(found)]
+    return spark.createDataFrame(rows, "family string, horizon int, trial int, params string, validation_rmse double, stopped boolean, best boolean")
 
 
 def fit_sequence_forecaster(spark: SparkSession, root: str, length: int = 24) -> DataFrame:
