@@ -75,3 +75,9 @@ def test_one_document_of_each_group_stays(spark):
     got = keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA))
     assert got.columns == ["doc_id", "text", "set_id", "shared"]
     assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 3, 8, 9]
+
+
+def test_no_text_is_lost_when_an_id_is_used_twice(spark):
+    rows = [(1, "the first text that has this id"), (1, "quite another one of its own kind"), (1, "the first text that has this id")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})

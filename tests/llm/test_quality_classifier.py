@@ -49,3 +49,9 @@ def test_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.quality_score for r in quality_scores(docs, labels).collect()] == [0.5]
     assert quality_scores(docs.limit(0), labels).count() == 0
+
+
+def test_a_column_named_like_the_score_stays(spark):
+    docs = spark.createDataFrame([(1, "some text", "mine")], "doc_id long, text string, quality_score string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert [tuple(r) for r in good_documents(docs, labels).collect()] == [(1, "some text", "mine")]

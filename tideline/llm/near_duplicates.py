@@ -242,10 +242,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group.
 
-    All columns of ``docs`` are kept as they are. Repeated rows of one document
-    become one; rows without a ``doc_id`` can't be named as anyone's copy and stay.
+    All columns of ``docs`` are kept as they are. Rows with equal id and text become
+    one; different texts with that id all stay, so that none is lost. Rows without a
+    ``doc_id`` can't be named as anyone's copy and stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, percent)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm import boosting
@@ -68,11 +68,11 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> boos
     return boosting.fit(values, chosen["quality"].to_numpy().astype(float))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``docs`` with a column ``quality_score``, the probability of a good document.
+def quality_of(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Column:
+    """The probability that a document of ``docs`` is a good one, by its ``text`` alone.
 
-    Whole texts are scored; a null counts as an empty one. Only the text is
-    looked at. Without any label all scores are 0.5.
+    Whole texts are scored; a null counts as an empty one. Without any label all
+    scores are 0.5.
     """
     model = train(docs, labels, rows)
 
@@ -81,9 +81,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         batch = pa.record_batch({"text": text})
         found = [model.probability(statistics(texts)) for _, texts in text_blocks(iter([batch]))]
         return pa.array(np.concatenate(found) if found else [], pa.float64())
-    return docs.withColumn("quality_score", score("text"))
+    return score("text")
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``docs`` with ``quality_of`` as column ``quality_score``, in place of one that has this name already."""
+    return docs.withColumn("quality_score", quality_of(docs, labels, rows))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score at least ``least``, as they are."""
-    return quality_scores(docs, labels).where(F.col("quality_score") >= least).select(docs.columns)
+    return docs.where(quality_of(docs, labels) >= least)

@@ -303,13 +303,13 @@ def _cut(length: int, whole_characters: bool):
     return cut
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False, result: str = "cut") -> DataFrame:
     """Cut what is covered by strings of ``length`` bytes that start twice or more.
 
     Texts count as UTF-8 bytes, a null as an empty one. Both occurrences go,
     within one document or in different ones, and all copies of repeated rows.
     Strings are judged on the input, not on what is left, and never cross
-    documents. Returns ``docs`` with one more column ``cut``: the ``kept``
+    documents. Returns ``docs`` with one more column ``result``: the ``kept``
     bytes, ``n_removed`` bytes and ``n_spans`` maximal removed runs. With
     ``whole_characters``, characters that are removed in part stay, so that
     the kept bytes are text again.
@@ -318,5 +318,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     found = (repeated_spans(keyed.select(F.col(key).alias("key"), "text"), length).groupBy("key")
              .agg(F.collect_list(F.struct("start", "stop")).alias(spans)).withColumnRenamed("key", key))
-    return (keyed.join(found, key, "left").withColumn("cut", _cut(length, whole_characters)("text", spans))
-            .select(*docs.columns, "cut"))
+    return (keyed.join(found, key, "left").withColumn(result, _cut(length, whole_characters)("text", spans))
+            .select(*docs.columns, result))
