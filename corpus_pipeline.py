@@ -28,11 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts lose passages that other places have too; their lengths follow."""
-    cut = without_repeats(docs, whole_characters=True)
-    text = F.when(F.col("cut.n_removed") > 0, F.decode("cut.kept", "UTF-8")).otherwise(F.col("text"))
+    name = max(docs.columns, key=len) + "_cut"  # longer than any column's name, so it is a new one
+    cut = without_repeats(docs, whole_characters=True, result=name)
+    removed = F.col(f"`{name}`.n_removed") > 0
+    text = F.when(removed, F.decode(f"`{name}`.kept", "UTF-8")).otherwise(F.col("text"))
     shorter = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
-        shorter = shorter.withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, F.length("text"))
+        shorter = shorter.withColumn("n_chars", F.when(removed, F.length("text"))
                                      .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return shorter.select(docs.columns)
 
