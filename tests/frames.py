@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("readings", "sensor_vars", "station_links", "export_cells", "forecast_log", "gauges")
+TABLES = ("readings", "sensor_vars", "station_links", "export_cells", "later_cells", "forecast_log", "gauges")
 
 
 def duck(sql: str, folder: str) -> pd.DataFrame:

@@ -52,6 +52,8 @@ KEYS = {
     "sequence_windows": ["station", "hour"],
     "levels_known_live": ["station", "issue_hour"], "live_accuracy": ["station", "horizon"],
     "forecast_bands": ["horizon", "model"],
+    "filled_series": ["station", "variable", "hour"], "neighbor_level_lags": ["station", "hour"],
+    "input_drift": ["station", "variable"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

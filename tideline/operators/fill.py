@@ -114,6 +114,29 @@ def hybrid_fill(hourly: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
     return _fill(hourly, hybrid_fill_expr(), keys)
 
 
+def filled_series(hourly: DataFrame, line: int = 6, reach: int = 12, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Series filled in three steps, with the ``origin`` of every value, and a ``causal_value`` that never looks ahead.
+
+    A gap's first ``line`` hours take the straight line (see ``interpolate_expr``). The
+    next ``reach`` hours repeat the line's last value; of the rest, those within
+    ``reach`` hours of the value after the gap take that one. As each step starts where
+    the one before ended, the two measured values around a gap settle all of them.
+    """
+    s = series_with_anchors(hourly, keys)
+    k, span = _since_prev(), hours_between(F.col("prev.h"), F.col("nxt.h"))
+    on_line = F.when(F.col("nxt").isNull(), F.col("prev.v")).otherwise(
+        F.col("prev.v") + (F.col("nxt.v") - F.col("prev.v")) * F.least(k, F.lit(line)) / span)
+    origin = (F.when(F.col("value").isNotNull(), "measured")
+               .when(k <= line, "interpolated").when(k <= line + reach, "forward")
+               .when(_until_next() <= reach, "backward"))
+    staged = s.select(*keys, "hour", F.col("value").alias("measured"), origin.alias("origin"), on_line.alias("on_line"),
+                      F.col("nxt.v").alias("next_value"), forward_fill_expr(reach).alias("causal_value"))
+    value = (F.when(F.col("origin") == "measured", F.col("measured"))
+              .when(F.col("origin") == "backward", F.col("next_value"))
+              .when(F.col("origin").isNotNull(), F.col("on_line")))
+    return staged.select(*keys, "hour", value.alias("value"), "origin", "causal_value")
+
+
 def impute_mean(hourly: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Replace missing hourly values by the series' mean of non-null values."""
     s = series_with_anchors(hourly, keys, with_mean=True)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.time import add_hours
 from tideline.operators.cleaning import VARIABLES
 from tideline.operators.hourly import network_hour_bounds
 from tideline.session import checkpoint_root
@@ -93,6 +94,24 @@ def spatial_anomaly(grid: DataFrame, panel: DataFrame, links: DataFrame) -> Data
                          (F.col("own_pwl") - F.col("neighbor_mean")).alias("anomaly"))
 
 
+def neighbor_level_lags(hours: DataFrame, levels: DataFrame, links: DataFrame, lags: Sequence[int] = (1, 6)) -> DataFrame:
+    """The levels of each station's north, bay and gulf neighbours some hours earlier.
+
+    ``hours`` has the stations' hours, ``levels`` the hourly ``pwl`` of all gauges. A level
+    is sent to the hours at which it is a lag, so the neighbour's record may start
+    earlier or end later than the station's own.
+    """
+    shifts = F.explode(F.array(*map(F.lit, lags))).alias("lag")
+    found = (role_links(links).join(levels.where("pwl is not null").withColumnRenamed("station", "neighbor"), "neighbor")
+             .select("station", "hour", "role", "pwl", shifts)
+             .select("station", add_hours(F.col("hour"), F.col("lag")).alias("hour"), "role", "lag", "pwl"))
+    own = hours.select("station", "hour", F.lit(True).alias("own"))
+    return (own.unionByName(found, allowMissingColumns=True).groupBy("station", "hour")
+            .agg(F.max("own").alias("own"), *[F.max(F.when((F.col("role") == role) & (F.col("lag") == k), F.col("pwl"))).alias(f"{role}_lag_{k}")
+                                              for role in ROLES for k in lags])
+            .where("own").drop("own"))
+
+
 def station_graph(links: DataFrame) -> DataFrame:
     """Undirected, unweighted edges from the links, as directed pairs both ways."""
     e = links.where(F.col("station") != F.col("neighbor"))

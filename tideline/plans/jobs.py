@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import ntz
-from tideline.operators import (correlation, ensemble, features, fill, forecasts, live, percentiles, quality, rolling, scoring,
+from tideline.operators import (correlation, drift, ensemble, features, fill, forecasts, live, percentiles, quality, rolling, scoring,
                                 spatial, tide_fit)
 from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
 from tideline.operators.hourly import hourly_panel as panel_of
-from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid
+from tideline.operators.hourly import complete_hours, hourly_series, network_hour_bounds, station_grid
 from tideline.session import job_folder
 from tideline.sources import exports
 from tideline.sources.commit import write_committed
@@ -155,6 +155,10 @@ def hybrid_fill(spark: SparkSession, root: str) -> DataFrame:
     return fill.hybrid_fill(hourly(spark, root)[1])
 
 
+def filled_series(spark: SparkSession, root: str) -> DataFrame:
+    return fill.filled_series(hourly(spark, root)[1])
+
+
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
     return fill.impute_mean(hourly(spark, root)[1])
 
@@ -240,6 +244,11 @@ def neighbor_gradients(spark: SparkSession, root: str) -> DataFrame:
     return spatial.neighbor_gradients(g, g, read_table(spark, root, "station_links"))
 
 
+def neighbor_level_lags(spark: SparkSession, root: str) -> DataFrame:
+    levels = panel_of(clean_readings(spark, root), ("pwl",), only_listed=False)
+    return spatial.neighbor_level_lags(complete_hours(levels, ["station"], []), levels, read_table(spark, root, "station_links"))
+
+
 def spatial_anomaly(spark: SparkSession, root: str) -> DataFrame:
     g = grid(spark, root)
     return spatial.spatial_anomaly(g, g, read_table(spark, root, "station_links"))
@@ -387,6 +396,12 @@ def tide_and_surge(spark: SparkSession, root: str) -> DataFrame:
     return tide_fit.tide_and_surge(levels.withColumnRenamed("pwl", "level"))
 
 
+def input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which sensors of the later exports no longer look like the readings."""
+    later = exports.parse_wide_exports(read_table(spark, root, "later_cells")).withColumn("variable", F.trim("variable"))
+    return drift.input_drift(clean_readings(spark, root), later)
+
+
 # ---------------------------------------------------------------- baseline
 
 def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
