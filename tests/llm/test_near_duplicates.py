@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tideline.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
+import numpy as np
+
+from tideline.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, sketch
 
 SCHEMA = "doc_id long, text string, set_id long, shared string"  # clashing names must not matter
 
@@ -64,6 +66,25 @@ def test_frequent_shingles_are_indexed_in_pairs(spark, monkeypatch):
     assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows)
 
 
+def test_a_large_group_that_is_half_alike(spark, monkeypatch):
+    monkeypatch.setattr("tideline.llm.near_duplicates.FREQUENT", 8)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join("x%d" % rng.randrange(10**6) if rng.random() < rng.choice((.01, .03, .04)) else w for w in base), 1, "x") for i in range(150)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    want = brute_force(rows)
+    assert 10 < len({component for _, _, component in want}) < 140
+    assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 400, 5000):
+        both, a, b = (rng.integers(0, 2**48, n, dtype=np.uint64) for n in (size, size // 3, 7))
+        a, b = np.union1d(both, a), np.union1d(both, b)
+        assert np.bitwise_count((sketch(a) ^ sketch(b)).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -2,7 +2,7 @@
 
 1. *Shared shingles.* An inverted index over all shingles, packed into one row
    per block of texts and part of the index, tells which shingles occur in
-   more than one set. Linked documents share most of theirs, so every document
+   more than one place. Linked documents share most of theirs, so every document
    with too few shared shingles is done here, and only shared ones travel on.
 2. *Signatures.* Shingles are put in one order: rare ones first, frequent ones
    last, each by hash. Take the first shingle that two linked documents share.
@@ -14,8 +14,9 @@
    either document, and combinations of two neighbours are indexed.
 3. *Verification.* Everyone under a signature is compared with its leader, the
    document with the most shared shingles. Then those that are still in
-   different components, and share enough to link at all, are compared pair by
-   pair. Groups of copies so cost about one comparison a member.
+   different components, and could link by the number of their shared shingles
+   and by short sketches, are compared pair by pair. Groups of copies so cost
+   about one comparison a member.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ PERCENT = 75
 FREQUENT = 64
 _PLACE_BITS = np.uint64(16)  # shingle hashes have 48 bits, so that a place in the block fits beside them
 _SEVERAL = np.uint64(2**16 - 1)
+SKETCH_WORDS = 16
+_WORDS = [f"w{i}" for i in range(SKETCH_WORDS)]
+_SKETCH = pa.struct([(w, pa.int64()) for w in _WORDS])
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int):
@@ -71,60 +75,74 @@ def _profiles(shingle_words: int):
 
 
 def _packed_index(shingle_words: int, parts: int):
-    """One row per block of texts and part: its shingles with their places, and the sets at these places.
+    """One row per block of texts and part of the index: its shingles with the places of their sets.
 
-    A shingle in several sets of the block is surely shared. It is sent once,
-    whatever their number, and what its sets share is told by ``shared`` rows.
+    A shingle in several sets of the block is surely shared. It is sent once, whatever
+    their number. Which sets have it is told by one more row per block, which also holds
+    the id and size of the set at each place and stays out of the index.
     """
     def run(batches):
         for _, sets in shingle_sets(batches, shingle_words):
             by_id = {set_id(s): s for s in sets if len(s)}
             if not by_id:
                 continue
-            ids, counts = np.fromiter(by_id, np.int64, len(by_id)), [len(s) for s in by_id.values()]
+            about = np.array([[i, len(s)] for i, s in by_id.items()], np.int64)
+            block = int.from_bytes(hashlib.blake2b(about.tobytes(), digest_size=8).digest(), "little", signed=True)
             entries = np.sort(np.concatenate(list(by_id.values())) << _PLACE_BITS
-                              | np.repeat(np.arange(len(ids), dtype=np.uint64), counts))
+                              | np.repeat(np.arange(len(about), dtype=np.uint64), about[:, 1]))
             keys = entries >> _PLACE_BITS
             same = keys[1:] == keys[:-1]
             local = np.concatenate((same, [False])) | np.concatenate(([False], same))
-            once = ~np.concatenate(([False], same))
-            sent = np.where(local, entries | _SEVERAL, entries)[once]
-            part = sent >> _PLACE_BITS
-            part = (part % np.uint64(parts)).astype(np.int64)
+            sent = np.where(local, entries | _SEVERAL, entries)[~np.concatenate(([False], same))]
+            part = ((sent >> _PLACE_BITS) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            pieces = [sent[order[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-            pieces.append(entries[local].tobytes())
-            # What is shared within the block goes to a part of its own, by block.
-            numbers = [*range(parts), -1 - int(ids[0] % parts)]
-            yield pa.record_batch({"part": pa.array(numbers, pa.int32()), "entries": pa.array(pieces, pa.binary()),
-                                   "sets": pa.array([ids.tobytes()] * len(pieces), pa.binary())})
-    return run, "part int, entries binary, sets binary"
+            pieces = [sent[order[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])] + [entries[local].tobytes()]
+            yield pa.record_batch({"part": pa.array([*range(parts), -1 - block % parts], pa.int32()),
+                                   "block": pa.array([block] * len(pieces), pa.int64()), "entries": pa.array(pieces, pa.binary()),
+                                   "sets": pa.array([None] * parts + [about.tobytes()], pa.binary())})
+    return run, "part int, block long, entries binary, sets binary"
 
 
 def _shared(part: pa.Table) -> pa.Table:
-    """From one part of the index: the shingles of each set that occur in another one."""
+    """From one part of the index: of each block's shingles, those that occur elsewhere too."""
+    if part["part"][0].as_py() < 0:
+        return part.drop_columns("part")
     entries = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["entries"]]
-    sets = [np.frombuffer(x.as_buffer(), np.int64) for x in part["sets"]]
-    places = [e & _SEVERAL for e in entries]
-    ids = np.concatenate([np.append(s, 0)[np.minimum(p, len(s)).astype(np.int64)] for s, p in zip(sets, places)])
-    several = np.concatenate(places) == _SEVERAL
-    keys = np.concatenate(entries) >> _PLACE_BITS
-    if part["part"][0].as_py() >= 0:
-        order = np.argsort(keys)
-        keys, ids, several = keys[order], ids[order], several[order]
-        start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
-        if len(start):
-            known = np.logical_or.reduceat(several, start)
-            known |= np.minimum.reduceat(ids, start) != np.maximum.reduceat(ids, start)
-            keep = np.repeat(known, np.diff(np.append(start, len(keys)))) & ~several
-            keys, ids = keys[keep], ids[keep]
-    order = np.argsort(ids, kind="stable")
-    keys, ids = keys[order], ids[order]
-    start = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, int)
-    return pa.table({"set_id": pa.array(ids[start], pa.int64()),
-                     "shingles": pa.LargeListArray.from_arrays(np.append(start, len(ids)), keys.view(np.int64))
-                     .cast(pa.list_(pa.int64()))})
+    keys = np.sort(np.concatenate([e >> _PLACE_BITS for e in entries]))
+    again = distinct(keys[1:][keys[1:] == keys[:-1]])
+    if len(again):
+        found = [e[again[np.minimum(np.searchsorted(again, e >> _PLACE_BITS), len(again) - 1)] == e >> _PLACE_BITS] for e in entries]
+    else:
+        found = [e[:0] for e in entries]
+    found = [e[e & _SEVERAL != _SEVERAL].tobytes() for e in found]
+    return pa.table({"block": part["block"], "entries": pa.array(found, pa.binary()), "sets": part["sets"]})
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1024 classes of shingles, whether a set has an odd number of them.
+
+    Two sets' sketches differ in no more bits than the sets differ in shingles.
+    """
+    odd = np.bincount((mix(shingles) % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _sets_of_block(percent: int):
+    """The sets of one block that share enough shingles to link at all."""
+    def run(block: pa.Table) -> pa.Table:
+        about = next(x for x in block["sets"] if x.is_valid)
+        about = np.frombuffer(about.as_buffer(), np.int64).reshape(-1, 2)
+        entries = distinct(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in block["entries"]]))
+        place = (entries & _SEVERAL).astype(np.int64)
+        keys = (entries >> _PLACE_BITS)[np.argsort(place, kind="stable")]
+        counts = np.bincount(place, minlength=len(about))
+        able = counts * 100 >= about[:, 1] * percent
+        found = [keys[end - n:end] for end, n in zip(np.cumsum(counts)[able], counts[able])]
+        return pa.table({"set_id": pa.array(about[able, 0]), "n": pa.array(about[able, 1]), "shared": pa.array(counts[able], pa.int64()),
+                         "shingles": pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
+                         "sketch": pa.array([dict(zip(_WORDS, sketch(f).tolist())) for f in found], _SKETCH)})
+    return run, f"set_id long, n long, shared long, shingles array<long>, sketch struct<{', '.join(f'{w}: long' for w in _WORDS)}>"
 
 
 def signatures(shingles: np.ndarray, size: int, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -171,11 +189,12 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
 
 
-def _open_pairs(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs under one signature that could link and are in different components.
 
-    Two sets share no more than the fewer shared shingles of both, which
-    settles most of them without a comparison.
+    Two sets share no more than the fewer shared shingles of both, and differ in at
+    least as many as their sketches. This settles most pairs, also of texts that are
+    half alike, before their shingles are fetched and compared.
     """
     members = (keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
@@ -185,24 +204,25 @@ def _open_pairs(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     able = lambda shared, sizes: shared * (100 + percent) >= sizes * percent
     members = (members.join(lists, "signature")
                .where(able(F.col("shared"), F.col("n") + F.greatest("least", F.col("n") * percent / 100))))
+    members = members.join(sets.select("set_id", "sketch"), "set_id")
     side = lambda name: members.select("signature", *(F.col(c).alias(f"{c}_{name}")
-                                                      for c in ("set_id", "component", "n", "shared")))
+                                                      for c in ("set_id", "component", "n", "shared", "sketch")))
+    apart = sum((F.bit_count(F.col(f"sketch_a.{w}").bitwiseXOR(F.col(f"sketch_b.{w}"))) for w in _WORDS[1:]),
+                F.bit_count(F.col("sketch_a.w0").bitwiseXOR(F.col("sketch_b.w0"))))
+    total = F.col("shared_a") + F.col("shared_b")
     return (side("a").join(side("b"), "signature")
             .where((F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b"))
-                   & able(F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b")))
+                   & able(F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b"))
+                   & ((total - apart) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * 2 * percent))
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
 
 
-def _set_components(texts: DataFrame, profiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _set_components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node``, ``component`` of every set that is linked with another one."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = written(texts.mapInArrow(*_packed_index(shingle_words, parts)).groupBy("part")
-                     .applyInArrow(_shared, "set_id long, shingles array<long>"))
-    sizes = profiles.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    sets = written(shared.groupBy("set_id")
-                   .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("shingles"))
-                   .withColumn("shared", F.size("shingles").cast("long")).join(sizes, "set_id")
-                   .where(F.col("shared") * 100 >= F.col("n") * percent))
+    sets = written(texts.mapInArrow(*_packed_index(shingle_words, parts))
+                   .groupBy("part").applyInArrow(_shared, "block long, entries binary, sets binary")
+                   .groupBy("block").applyInArrow(*_sets_of_block(percent)).dropDuplicates(["set_id"]))
 
     keys = written(sets.select("set_id", "n", "shared", "shingles").mapInArrow(*_signatures(_frequent(sets), percent))
                    .select("set_id", "n", "shared", F.explode("signatures").alias("signature")))
@@ -213,7 +233,7 @@ def _set_components(texts: DataFrame, profiles: DataFrame, shingle_words: int, p
            .select(F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")).distinct())
     links = written(_links(led, sets, percent))
     groups = connected_components(links)
-    more = written(_links(_open_pairs(keys, groups, percent), sets, percent))
+    more = written(_links(_open_pairs(keys, groups, sets, percent), sets, percent))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -230,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     """
     texts = docs.select("doc_id", "text")
     profiles = written(texts.mapInArrow(*_profiles(shingle_words)))
-    groups = _set_components(texts, profiles, shingle_words, percent).withColumnRenamed("node", "set_id")
+    groups = _set_components(texts, shingle_words, percent).withColumnRenamed("node", "set_id")
     classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
                .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
