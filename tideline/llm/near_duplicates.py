@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
@@ -41,6 +43,7 @@ _PLACE_BITS = np.uint64(16)  # shingle hashes have 48 bits, so that a place in t
 _SEVERAL = np.uint64(2**16 - 1)
 SKETCH_WORDS = 16
 _WORDS = [f"w{i}" for i in range(SKETCH_WORDS)]
+_INDEX = "part int, block long, entries binary, sets binary"
 _SKETCH = pa.struct([(w, pa.int64()) for w in _WORDS])
 
 
@@ -74,6 +77,26 @@ def _profiles(shingle_words: int):
     return run, "doc_id long, n_shingles long, set_id long"
 
 
+def pack(entries: np.ndarray, step: int) -> bytes:
+    """Entries in order, whose shingles are equal modulo ``step``, laid out so that Spark can compress them.
+
+    Steps from one shingle to the next are small numbers; their bytes are stored by
+    position, which brings the zero bytes together.
+    """
+    gaps = np.diff((entries >> _PLACE_BITS) // np.uint64(step), prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :6]
+    places = (entries & _SEVERAL).astype(np.uint16).view(np.uint8).reshape(-1, 2)
+    return np.concatenate((gaps, places), axis=1).T.tobytes()
+
+
+def unpack(packed: pa.Scalar, step: int, rest: int) -> np.ndarray:
+    """The entries given to ``pack``; ``rest`` is their shingles' remainder."""
+    columns = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
+    gaps = np.zeros(columns.shape, np.uint8)
+    gaps[:, :6] = columns[:, :6]
+    shingles = np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64) * np.uint64(step) + np.uint64(rest)
+    return shingles << _PLACE_BITS | np.ascontiguousarray(columns[:, 6:]).view(np.uint16).ravel().astype(np.uint64)
+
+
 def _packed_index(shingle_words: int, parts: int):
     """One row per block of texts and part of the index: its shingles with the places of their sets.
 
@@ -97,26 +120,25 @@ def _packed_index(shingle_words: int, parts: int):
             part = ((sent >> _PLACE_BITS) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            pieces = [sent[order[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])] + [entries[local].tobytes()]
+            pieces = [pack(sent[order[i:j]], parts) for i, j in zip(cuts[:-1], cuts[1:])] + [pack(entries[local], 1)]
             yield pa.record_batch({"part": pa.array([*range(parts), -1 - block % parts], pa.int32()),
                                    "block": pa.array([block] * len(pieces), pa.int64()), "entries": pa.array(pieces, pa.binary()),
                                    "sets": pa.array([None] * parts + [about.tobytes()], pa.binary())})
-    return run, "part int, block long, entries binary, sets binary"
+    return run, _INDEX
 
 
-def _shared(part: pa.Table) -> pa.Table:
+def _shared(parts: int):
     """From one part of the index: of each block's shingles, those that occur elsewhere too."""
-    if part["part"][0].as_py() < 0:
-        return part.drop_columns("part")
-    entries = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["entries"]]
-    keys = np.sort(np.concatenate([e >> _PLACE_BITS for e in entries]))
-    again = distinct(keys[1:][keys[1:] == keys[:-1]])
-    if len(again):
-        found = [e[again[np.minimum(np.searchsorted(again, e >> _PLACE_BITS), len(again) - 1)] == e >> _PLACE_BITS] for e in entries]
-    else:
-        found = [e[:0] for e in entries]
-    found = [e[e & _SEVERAL != _SEVERAL].tobytes() for e in found]
-    return pa.table({"block": part["block"], "entries": pa.array(found, pa.binary()), "sets": part["sets"]})
+    def run(part: pa.Table) -> pa.Table:
+        number = part["part"][0].as_py()
+        if number < 0:
+            return part
+        entries = [unpack(x, parts, number) for x in part["entries"]]
+        keys = np.sort(np.concatenate(entries) >> _PLACE_BITS)
+        again = np.append(distinct(keys[1:][keys[1:] == keys[:-1]]), np.uint64(2**64 - 1))
+        found = [e[(again[np.searchsorted(again, e >> _PLACE_BITS)] == e >> _PLACE_BITS) & (e & _SEVERAL != _SEVERAL)] for e in entries]
+        return part.set_column(2, "entries", pa.array([pack(e, parts) for e in found], pa.binary()))
+    return run, _INDEX
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -128,12 +150,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _sets_of_block(percent: int):
+def _sets_of_block(parts: int, percent: int):
     """The sets of one block that share enough shingles to link at all."""
     def run(block: pa.Table) -> pa.Table:
         about = next(x for x in block["sets"] if x.is_valid)
         about = np.frombuffer(about.as_buffer(), np.int64).reshape(-1, 2)
-        entries = distinct(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in block["entries"]]))
+        entries = distinct(np.concatenate([unpack(x, 1, 0) if part < 0 else unpack(x, parts, part)
+                                           for x, part in zip(block["entries"], block["part"].to_pylist())]))
         place = (entries & _SEVERAL).astype(np.int64)
         keys = (entries >> _PLACE_BITS)[np.argsort(place, kind="stable")]
         counts = np.bincount(place, minlength=len(about))
@@ -180,40 +203,54 @@ def _frequent(sets: DataFrame) -> np.ndarray:
     return np.append(np.sort(found).view(np.uint64), np.uint64(2**64 - 1))
 
 
+def _able(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with so many common shingles, and sizes of that sum, are linked."""
+    return shared * (100 + percent) >= sizes * percent
+
+
+def _could_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` could link, by what is known without their shingles.
+
+    They share no more than the fewer shared shingles of both, and differ in at least
+    as many as their sketches.
+    """
+    apart = reduce(add, [F.bit_count(F.col(f"sketch_a.{w}").bitwiseXOR(F.col(f"sketch_b.{w}"))) for w in _WORDS])
+    most = F.least("shared_a", "shared_b", (F.col("shared_a") + F.col("shared_b") - apart) / 2)
+    return _able(most, F.col("n_a") + F.col("n_b"), percent)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that could link."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "shared", "sketch")))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_could_link(percent)).select("a", "b")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets that reach the threshold."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
                                     F.col("shingles").alias(f"in_{name}"))
-    overlap = F.size(F.array_intersect("in_a", "in_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
+            .where(_able(F.size(F.array_intersect("in_a", "in_b")), F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
 
 
 def _open_pairs(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs under one signature that could link and are in different components.
 
-    Two sets share no more than the fewer shared shingles of both, and differ in at
-    least as many as their sketches. This settles most pairs, also of texts that are
-    half alike, before their shingles are fetched and compared.
+    Most pairs, also of texts that are half alike, are settled here, before their
+    shingles are fetched and compared.
     """
     members = (keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     lists = (members.groupBy("signature")
              .agg(F.min("n").alias("least"), F.min("component").alias("one"), F.max("component").alias("other"))
              .where("one != other").select("signature", "least"))
-    able = lambda shared, sizes: shared * (100 + percent) >= sizes * percent
     members = (members.join(lists, "signature")
-               .where(able(F.col("shared"), F.col("n") + F.greatest("least", F.col("n") * percent / 100))))
-    members = members.join(sets.select("set_id", "sketch"), "set_id")
+               .where(_able(F.col("shared"), F.col("n") + F.greatest("least", F.col("n") * percent / 100), percent))
+               .join(sets.select("set_id", "sketch"), "set_id"))
     side = lambda name: members.select("signature", *(F.col(c).alias(f"{c}_{name}")
                                                       for c in ("set_id", "component", "n", "shared", "sketch")))
-    apart = sum((F.bit_count(F.col(f"sketch_a.{w}").bitwiseXOR(F.col(f"sketch_b.{w}"))) for w in _WORDS[1:]),
-                F.bit_count(F.col("sketch_a.w0").bitwiseXOR(F.col("sketch_b.w0"))))
-    total = F.col("shared_a") + F.col("shared_b")
     return (side("a").join(side("b"), "signature")
-            .where((F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b"))
-                   & able(F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b"))
-                   & ((total - apart) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * 2 * percent))
+            .where((F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")) & _could_link(percent))
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
 
 
@@ -221,8 +258,8 @@ def _set_components(texts: DataFrame, shingle_words: int, percent: int) -> DataF
     """``node``, ``component`` of every set that is linked with another one."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = written(texts.mapInArrow(*_packed_index(shingle_words, parts))
-                   .groupBy("part").applyInArrow(_shared, "block long, entries binary, sets binary")
-                   .groupBy("block").applyInArrow(*_sets_of_block(percent)).dropDuplicates(["set_id"]))
+                   .groupBy("part").applyInArrow(*_shared(parts))
+                   .groupBy("block").applyInArrow(*_sets_of_block(parts, percent)).dropDuplicates(["set_id"]))
 
     keys = written(sets.select("set_id", "n", "shared", "shingles").mapInArrow(*_signatures(_frequent(sets), percent))
                    .select("set_id", "n", "shared", F.explode("signatures").alias("signature")))
@@ -231,7 +268,7 @@ def _set_components(texts: DataFrame, shingle_words: int, percent: int) -> DataF
                .where("members > 1").select("signature", F.col("leader.set_id").alias("leader")))
     led = (keys.join(leaders, "signature").where("leader != set_id")
            .select(F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")).distinct())
-    links = written(_links(led, sets, percent))
+    links = written(_links(_likely(led, sets, percent), sets, percent))
     groups = connected_components(links)
     more = written(_links(_open_pairs(keys, groups, sets, percent), sets, percent))
     return groups if more.isEmpty() else connected_components(links.union(more))
