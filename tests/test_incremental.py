@@ -15,7 +15,7 @@ from tideline.plans.incremental import merge_late_readings
 from tideline.session import state_folder
 from tideline.sources.commit import list_committed
 from tideline.sources.tables import read_table
-from tideline.streaming.hourly_means import run_hourly_means
+from tideline.streaming.hourly_means import day_versions, hourly_statistics, run_hourly_means
 
 KEY = ["station", "variable", "ts"]
 
@@ -105,3 +105,13 @@ def test_days_are_merged_again_when_a_variable_becomes_known(spark, scratch_dir)
     known = lambda *names: spark.createDataFrame([(n,) for n in names], "variable string")
     assert merge_late_readings(raw, known("pwl"), scratch_dir).count() == 1
     assert merge_late_readings(raw, known("pwl", "sal"), scratch_dir).count() == 2
+
+
+def test_hours_of_a_day_follow_from_its_versions_without_python_workers(spark):
+    feed = spark.sql("""SELECT id AS reading_id, 'a' AS station, v AS variable, TIMESTAMP_NTZ'2025-01-01 03:00:00' + make_dt_interval(0, 0, m) AS ts, x AS value,
+                        TIMESTAMP_NTZ'2025-01-02 00:00:00' + make_dt_interval(0, 0, late) AS loaded_at, 'f' AS source_file
+                        FROM VALUES (1L, 'pwl', 0, 1.0D, 0), (2L, ' PWL', 0, 5.0D, 9), (1L, 'pwl', 0, 1.0D, 0), (3L, 'pwl', 30, double('NaN'), 0),
+                                    (4L, 'pwl', 70, 2.0D, 0) AS t(id, v, m, x, late)""")
+    found = hourly_statistics(day_versions(feed))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.hour.hour, *r[3:]) for r in found.orderBy("hour").collect()] == [(3, 2, 1, 5.0, 5.0, 5.0), (4, 1, 1, 2.0, 2.0, 2.0)]

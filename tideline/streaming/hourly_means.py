@@ -2,13 +2,12 @@
 read as a stream in arrival order.
 
 A late row or a correction can change an hour that was already reported, so
-the state must remember which version of every observation won. State is
-kept per ``(station, variable, day)`` by ``applyInPandasWithState``: the
-winning ``(loaded_at, reading_id, value)`` of each observation time of that
-day. Each micro-batch merges its rows into the touched keys and re-emits the
-hours it changed (update mode). Keying by day bounds every state entry by
-one day of one sensor, and keeps the number of Python calls per batch to the
-number of touched sensor-days.
+the state must remember the versions of every observation. It is a streaming
+aggregate per ``(station, variable, day)``: the set of ``(ts, loaded_at,
+reading_id, value)`` that arrived for that day. Each micro-batch merges its
+rows into the touched keys, and the hours of these days are worked out anew
+from their versions by an ordinary aggregate (update mode). Keying by day
+bounds every state entry by one day of one sensor.
 
 Emitted updates are written per micro-batch as write-once parts; the table
 is the latest update of every hour. Progress (offsets and state) lives in
@@ -18,67 +17,35 @@ completed micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideline.functions.time import clock_hour
 from tideline.session import job_folder
 from tideline.sources.commit import committed_path, list_committed, write_committed
 from tideline.sources.tables import READINGS_SCHEMA, table_path
 
 OUTPUT_SCHEMA = ("station string, variable string, hour timestamp_ntz, n_rows long, n_values long, "
                  "mean_value double, min_value double, max_value double")
-STATE_SCHEMA = "ts array<long>, loaded array<long>, rid array<long>, val array<double>"
 COLUMNS = ["station", "variable", "hour", "n_rows", "n_values", "mean_value", "min_value", "max_value"]
 
 
-def _micros(col: str):
-    # Whole microseconds since 1970 of a naive timestamp, zone-free.
-    return (F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
-            + F.hour(col).cast("long") * 3_600_000_000 + F.minute(col).cast("long") * 60_000_000
-            + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long"))
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station, variable, _day = key
-    old = state.get if state.exists else None
-    frames = [b[["ts", "loaded", "rid", "val"]] for b in batches]
-    new = pd.concat(frames, ignore_index=True)
-    if old is not None:
-        prev = pd.DataFrame({"ts": old[0], "loaded": old[1], "rid": old[2], "val": old[3]})
-        allrows = pd.concat([prev, new], ignore_index=True)
-    else:
-        allrows = new
-    # Winner per observation time: latest arrival, then larger reading id.
-    allrows = allrows.sort_values(["ts", "loaded", "rid"]).drop_duplicates("ts", keep="last")
-    state.update((allrows["ts"].tolist(), allrows["loaded"].tolist(), allrows["rid"].tolist(),
-                  [None if pd.isna(v) else float(v) for v in allrows["val"]]))
-    touched = set((new["ts"] // 3_600_000_000).tolist())
-    hours = allrows.assign(h=allrows["ts"] // 3_600_000_000)
-    hours = hours[hours["h"].isin(touched)]
-    out = hours.groupby("h").agg(n_rows=("ts", "size"), n_values=("val", "count"),
-                                 mean_value=("val", "mean"), min_value=("val", "min"),
-                                 max_value=("val", "max")).reset_index()
-    yield pd.DataFrame({
-        "station": station, "variable": variable,
-        "hour": pd.to_datetime(out["h"].to_numpy(dtype=np.int64) * 3_600_000_000, unit="us"),
-        "n_rows": out["n_rows"].astype("int64"), "n_values": out["n_values"].astype("int64"),
-        "mean_value": out["mean_value"].astype("float64"), "min_value": out["min_value"].astype("float64"),
-        "max_value": out["max_value"].astype("float64")})
-
-
-def hourly_updates(stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of updated hourly statistics from raw feed rows."""
+def day_versions(stream: DataFrame) -> DataFrame:
+    """Streaming DataFrame of the touched sensor-days, with all versions of their observations."""
     rows = stream.select(
         "station", F.lower(F.trim("variable")).alias("variable"), F.to_date("ts").alias("day"),
-        _micros("ts").alias("ts"), _micros("loaded_at").alias("loaded"), F.col("reading_id").alias("rid"),
-        F.nanvl("value", F.lit(None).cast("double")).alias("val"))
-    return rows.groupBy("station", "variable", "day").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        F.struct("ts", "loaded_at", "reading_id", F.nanvl("value", F.lit(None).cast("double")).alias("value")).alias("version"))
+    return rows.groupBy("station", "variable", "day").agg(F.collect_set("version").alias("versions"))
+
+
+def hourly_statistics(days: DataFrame) -> DataFrame:
+    """Statistics of every hour of ``day_versions``, from each observation's latest version."""
+    versions = days.select("station", "variable", F.inline("versions"))
+    latest = versions.groupBy("station", "variable", clock_hour("ts").alias("hour"), "ts").agg(
+        F.max_by(F.struct("value"), F.struct("loaded_at", "reading_id")).alias("w"))
+    return latest.groupBy("station", "variable", "hour").agg(
+        F.count("*").alias("n_rows"), F.count("w.value").alias("n_values"), F.avg("w.value").alias("mean_value"),
+        F.min("w.value").alias("min_value"), F.max("w.value").alias("max_value"))
 
 
 def run_hourly_means(spark: SparkSession, feed_path: str, out_dir: str,
@@ -102,10 +69,10 @@ def run_hourly_means(spark: SparkSession, feed_path: str, out_dir: str,
     stream = reader.parquet(feed_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_committed(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+        write_committed(hourly_statistics(batch).withColumn("batch_id", F.lit(batch_id).cast("long")),
                         f"{out_dir}/updates/batch={batch_id:012d}")
 
-    query = (hourly_updates(stream).writeStream.outputMode("update").foreachBatch(sink)
+    query = (day_versions(stream).writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
