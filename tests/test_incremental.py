@@ -13,7 +13,7 @@ from tideline.operators import sql
 from tideline.plans import jobs
 from tideline.plans.incremental import merge_late_readings
 from tideline.session import state_folder
-from tideline.sources.commit import list_committed
+from tideline.sources.commit import committed_path, list_committed
 from tideline.sources.tables import read_table
 from tideline.streaming.hourly_means import day_versions, hourly_statistics, run_hourly_means
 
@@ -107,6 +107,19 @@ def test_days_are_merged_again_when_a_variable_becomes_known(spark, scratch_dir)
     assert merge_late_readings(raw, known("pwl", "sal"), scratch_dir).count() == 2
 
 
+def test_small_days_are_written_together_and_recorded_one_by_one(spark, scratch_dir):
+    raw = spark.range(40).selectExpr(
+        "id AS reading_id", "'a' AS station", "IF(id = 7, 'other', 'pwl') AS variable", "TIMESTAMP_NTZ'2025-01-01 00:00:00' AS ts", "id + 0.5D AS value",
+        "TIMESTAMP_NTZ'2025-01-01 05:00:00' + make_dt_interval(CAST(id AS int)) AS loaded_at", "'f' AS source_file")
+    known = spark.createDataFrame([("pwl",)], "variable string")
+    merge_late_readings(raw, known, scratch_dir, max_batches=10)
+    merged = merge_late_readings(raw, known, scratch_dir).collect()
+    assert [(r.value, r.first_loaded_at) for r in merged] == [(39.5, dt.datetime(2025, 1, 1, 5))]
+    days = list_committed(spark, f"{scratch_dir}/days")
+    assert len(days) == 40
+    assert len({os.path.basename(committed_path(spark, f"{scratch_dir}/days/{day}")) for day in days}) == 2
+
+
 def test_hours_of_a_day_follow_from_its_versions_without_python_workers(spark):
     feed = spark.sql("""SELECT id AS reading_id, 'a' AS station, v AS variable, TIMESTAMP_NTZ'2025-01-01 03:00:00' + make_dt_interval(0, 0, m) AS ts, x AS value,
                         TIMESTAMP_NTZ'2025-01-02 00:00:00' + make_dt_interval(0, 0, late) AS loaded_at, 'f' AS source_file
