@@ -296,3 +296,18 @@ def test_sensor_status_limits(spark):
     got = df.select(sensor_status(F.col("m")).alias("s"), station_recommendation(F.col("m")).alias("r")).collect()
     assert [r["s"] for r in got] == ["recommended", "caution", "caution", "not recommended"]
     assert [r["r"] for r in got] == ["recommended", "use with caution", "not recommended", "not recommended"]
+
+
+def test_correlation_adds_up_slices_of_the_record(spark, monkeypatch):
+    from tideline.operators import correlation
+    rng = np.random.default_rng(5)
+    x = [float(v) for v in np.arange(50) / 10 + rng.normal(size=50)]
+    y = [v + float(e) for v, e in zip(x, rng.normal(size=50))]
+    steps = [3.0] * 20 + [4.0] * 30
+    h = hourly_series(latest_readings(readings(spark, {("a", "pwl"): x, ("b", "pwl"): y, ("c", "pwl"): steps, ("d", "pwl"): [0.1] * 50,
+                                                       ("e", "pwl"): [None] * 40 + x[40:], ("f", "pwl"): x[:9]})))
+    monkeypatch.setattr(correlation, "SLICE_HOURS", 10)
+    got = {(r.station_a, r.station_b): (r.n, r.r) for r in correlation.station_correlation(h, n_stations=6).collect()}
+    assert len(got) == 30 and got["e", "f"] == (0, None) and got["a", "d"] == got["d", "a"] == (50, None)
+    assert got["b", "a"] == got["a", "b"] == (50, pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9))
+    assert got["c", "a"] == (50, pytest.approx(np.corrcoef(x, steps)[0, 1], rel=1e-9))
