@@ -37,3 +37,7 @@ def test_gauges_without_a_level_or_training_hours_are_nodes(spark):
                         ('c', TIMESTAMP_NTZ'2024-01-02 00:00:00', 5.0D, 1.0D) AS t(station, hour, pwl, atp)""")
     nodes = scaled_nodes(grid, "2024-01-02 00:00:00", ("pwl", "atp")).orderBy("station", "hour").collect()
     assert [(r.station, r.x) for r in nodes] == [("a", [-1.0, 0.0]), ("a", [1.0, 0.0]), ("b", [0.0, 0.0]), ("c", [0.0, 0.0])]
+
+
+def test_a_hop_looks_links_up_once(graph):
+    assert neighbor_attention(*graph, hops=1)._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
