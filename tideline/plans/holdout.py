@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import add_hours, clock_hour, ntz
 from tideline.operators import boosting, recurrent
-from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
+from tideline.operators.cleaning import VARIABLES, feed_extent
 from tideline.operators.features import HORIZONS, share_cutoff
 from tideline.operators.hourly import station_grid
 from tideline.operators.models import forest
-from tideline.plans.learning import WINDOWS, learning_parts, learning_table, level_changes, scaled_hours, station_scales
+from tideline.plans.learning import WINDOWS, learning_parts, learning_table, level_changes, readings_grid, scaled_hours, station_scales
 from tideline.plans.modelling import horizon_features
 from tideline.session import job_folder, state_folder
 from tideline.sources.commit import committed_path, list_committed, write_committed
@@ -174,7 +174,7 @@ def holdout_scorecard(spark: SparkSession, root: str, sequence: Sequence | None
     store = f"{folder}/models"
     raw, links = read_table(spark, root, "readings"), read_table(spark, root, "station_links")
     table, names = learning_table(spark, root)
-    grid, cutoff = station_grid(latest_readings(raw)), share_cutoff(feed_extent(raw))
+    grid, cutoff = readings_grid(spark, root), share_cutoff(feed_extent(raw))
     scales = spark.read.parquet(write_committed(station_scales(grid, cutoff), f"{store}/scales"))
     rows = sequence_rows(grid, scales, learning_parts(cutoff), f"{folder}/stretches")
     save_boosted(spark, table, names, store)
