@@ -126,3 +126,10 @@ def test_features_read_the_grid_once_and_move_it_once_for_the_neighbours(spark,
     own, other = found["a", start + dt.timedelta(hours=50)], found["b", start + dt.timedelta(hours=50)]
     assert len(found) == 24 and (own.pressure_north, own.level_anomaly, own.n_neighbors) == (-2.0, -0.5, 1.0)
     assert (other.pressure_north, other.level_anomaly, other.n_neighbors) == (0.0, 0.0, 0.0)
+
+
+def test_sequence_windows_are_not_kept_while_fitting(spark, tide_table):
+    """One pass over the windows: the fit reports no iterations."""
+    table, _ = tide_table
+    fitted, _ = models.fit_sequence_forecaster(table, 24, horizons=(1,))
+    assert fitted[1].summary.totalIterations == 0 and np.any(fitted[1].coefficients.toArray())
