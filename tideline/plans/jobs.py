@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tideline.functions.time import ntz
 from tideline.operators import (correlation, drift, ensemble, features, fill, forecasts, live, percentiles, quality, rolling, scoring,
                                 spatial, tide_fit)
-from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings
+from tideline.operators.cleaning import VARIABLES, feed_extent, latest_readings, normalize_readings
 from tideline.operators.hourly import hourly_panel as panel_of
-from tideline.operators.hourly import complete_hours, hourly_series, network_hour_bounds, station_grid
+from tideline.operators.hourly import hourly_series, network_hour_bounds, station_grid, station_hours
 from tideline.session import job_folder
 from tideline.sources import exports
 from tideline.sources.commit import write_committed
@@ -245,8 +245,9 @@ def neighbor_gradients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbor_level_lags(spark: SparkSession, root: str) -> DataFrame:
-    levels = panel_of(clean_readings(spark, root), ("pwl",), only_listed=False)
-    return spatial.neighbor_level_lags(complete_hours(levels, ["station"], []), levels, read_table(spark, root, "station_links"))
+    levels = panel_of(clean_readings(spark, root), ("pwl",))
+    hours = station_hours(normalize_readings(read_table(spark, root, "readings")))
+    return spatial.neighbor_level_lags(hours, levels, read_table(spark, root, "station_links"))
 
 
 def spatial_anomaly(spark: SparkSession, root: str) -> DataFrame:
