@@ -133,3 +133,19 @@ def test_sequence_windows_are_not_kept_while_fitting(spark, tide_table):
     table, _ = tide_table
     fitted, _ = models.fit_sequence_forecaster(table, 24, horizons=(1,))
     assert fitted[1].summary.totalIterations == 0 and np.any(fitted[1].coefficients.toArray())
+
+
+def test_windows_skip_gaps_and_are_cut_without_moving_the_hours_again(spark, capsys):
+    """Hour 3 is missing; hours 0 to 5 are for training, 6 and 7 for validation."""
+    start = dt.datetime(2025, 1, 1)
+    rows = [("a", start + dt.timedelta(hours=h), "train" if h < 6 else "validation", float(h), None) for h in range(8) if h != 3]
+    table = spark.createDataFrame(rows, "station string, hour timestamp_ntz, split string, pwl double, label_1 double")
+    table = table.select("*", F.col("pwl").alias("raw_pwl"), *[F.lit(1.0).alias(f"raw_{v}") for v in models.VARIABLES[1:]])
+    windows = models.sequence_table(table, 2)
+    found = {r.hour.hour: r for r in windows.collect()}
+    assert sorted(found) == [1, 2, 5, 7] and [found[h].pwl for h in (1, 7)] == [1.0, 7.0]
+    mean, scale = 2.4, math.sqrt((0 + 1 + 4 + 16 + 25) / 5 - 2.4**2)
+    assert found[5].window == pytest.approx([(4 - mean) / scale, *[0.0] * 6, (5 - mean) / scale, *[0.0] * 6])
+    capsys.readouterr()
+    windows.explain()
+    assert "Exchange" not in capsys.readouterr().out
